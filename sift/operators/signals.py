@@ -77,15 +77,21 @@ def hysteresis(
     low: int = LIGHT_LOW,
     high: int = LIGHT_HIGH,
     initial: int = 0,
+    start_states: DataFrame | None = None,
 ) -> DataFrame:
     """Two-threshold switch per device along (ts, id): low below ``low``, high above ``high``,
-    otherwise the previous state (``initial`` before the first decisive reading)."""
+    otherwise the previous state (``initial`` before the first decisive reading, or the state
+    given per device in ``start_states`` as ``(key, start_state)``)."""
     order = [ts, id_col]
     df = drop_repeats(with_chunk(readings, ts), [key], order, id_col)
     df = df.withColumn("_set", light_level(F.col(value), low, high))
     out = carry_last(df, [key], order, "_set", "_state")
-    return out.withColumn("state", F.coalesce(F.col("_state"), F.lit(initial)).cast("int")).drop(
-        "_set", "_state", CHUNK
+    first = F.lit(initial)
+    if start_states is not None:
+        out = out.join(start_states.select(key, "start_state"), key, "left")
+        first = F.coalesce(F.col("start_state"), first)
+    return out.withColumn("state", F.coalesce(F.col("_state"), first).cast("int")).drop(
+        "_set", "_state", "start_state", CHUNK
     )
 
 
