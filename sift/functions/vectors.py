@@ -25,8 +25,18 @@ def valid_vector_sql(vec: str = "joints", arm: str = "arm", dims: dict | None =
     )
 
 
-def distance_sql(a: str, b: str) -> str:
-    """Euclidean distance of two equal-length arrays."""
+def distance_sql(a: str, b: str, max_dims: int | None = None) -> str:
+    """Euclidean distance of two equal-length arrays.
+
+    With ``max_dims`` the sum is unrolled over at most that many positions (missing positions
+    add 0), which keeps the expression free of lambdas and inside generated code.
+    """
+    if max_dims:
+        terms = " + ".join(
+            f"coalesce(pow(try_element_at({a}, {i}) - try_element_at({b}, {i}), 2), 0D)"
+            for i in range(1, max_dims + 1)
+        )
+        return f"sqrt({terms})"
     return f"sqrt(aggregate(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 0D, (s, t) -> s + t))"
 
 

@@ -202,14 +202,18 @@ def _per_arm_cluster_means(assigned: DataFrame) -> DataFrame:
 # Neighbour search -------------------------------------------------------------------------
 
 PROJECTED_DIMS = 3
-_OFFSETS = "array(" + ", ".join(
-    "array(" + ", ".join(str(x) for x in o) + ")" for o in itertools.product((-1, 0, 1), repeat=PROJECTED_DIMS)
-) + ")"
+
+
+def _offsets(dims: int) -> str:
+    return "array(" + ", ".join(
+        "array(" + ", ".join(str(x) for x in o) + ")" for o in itertools.product((-1, 0, 1), repeat=dims)
+    ) + ")"
 
 
 def _cells(df: DataFrame, size: float) -> DataFrame:
-    p = f"least(size(v), {PROJECTED_DIMS})"
-    return df.withColumn("cell", F.expr(f"transform(slice(v, 1, {p}), x -> CAST(floor(x / {size}D) AS BIGINT))"))
+    """Grid cell of each point over its first coordinates along the block's main axes (``w``)."""
+    p = f"least(size(w), {PROJECTED_DIMS})"
+    return df.withColumn("cell", F.expr(f"transform(slice(w, 1, {p}), x -> CAST(floor(x / {size}D) AS BIGINT))"))
 
 
 def _probe_cells(df: DataFrame) -> DataFrame:
@@ -217,24 +221,38 @@ def _probe_cells(df: DataFrame) -> DataFrame:
     return df.withColumn(
         "cell",
         F.explode(F.expr(
-            f"array_distinct(transform({_OFFSETS}, o -> slice(zip_with(cell, o, (c, d) -> c + d), 1, size(cell))))"
+            f"array_distinct(transform({_offsets(PROJECTED_DIMS)}, "
+            f"o -> slice(zip_with(cell, o, (c, d) -> c + d), 1, size(cell))))"
         )),
     )
 
 
 def candidate_pairs(queries: DataFrame, base: DataFrame, size: float, block) -> DataFrame:
-    """Pairs (query, base point) lying in adjacent grid cells of ``size`` over the first three
+    """Pairs (query, base point) lying in adjacent grid cells of ``size`` over the first few
     coordinates, within the same block. Any two points closer than ``size`` are among them."""
-    q = _probe_cells(_cells(queries, size)).select(*block, "cell", F.col("id").alias("qid"), F.col("v").alias("qv"))
+    q = _cells(queries, size).withColumn("margin", F.expr(_margin_sql(size)))
+    q = _probe_cells(q).select(*block, "cell", F.col("id").alias("qid"), F.col("v").alias("qv"), "margin")
     b = _cells(base, size).select(*block, "cell", F.col("id").alias("bid"), F.col("v").alias("bv"))
     return q.join(b, [*block, "cell"]).filter(F.col("qid") != F.col("bid")).withColumn(
-        "distance", F.expr(distance_sql("qv", "bv"))
+        "distance", F.expr(distance_sql("qv", "bv", MAX_DIMS))
+    )
+
+
+def _margin_sql(size: float) -> str:
+    """Distance from a point to the outside of its probed block of adjacent cells: every point
+    outside the block is farther than this (at least one cell size)."""
+    return (
+        f"array_min(zip_with(slice(w, 1, size(cell)), cell, "
+        f"(x, c) -> least(x - (c - 1) * {size}D, (c + 2) * {size}D - x))) - 1e-9D"
     )
 
 
 def _best(pairs: DataFrame, block) -> DataFrame:
-    return pairs.groupBy(*block, "qid").agg(F.min(F.struct("distance", "bid")).alias("best")).select(
-        *block, F.col("qid").alias("id"), F.col("best.bid").alias("neighbor_id"), F.col("best.distance").alias("distance")
+    return pairs.groupBy(*block, "qid").agg(
+        F.min(F.struct("distance", "bid")).alias("best"), F.first("margin").alias("margin")
+    ).select(
+        *block, F.col("qid").alias("id"), F.col("best.bid").alias("neighbor_id"),
+        F.col("best.distance").alias("distance"), "margin",
     )
 
 
@@ -245,13 +263,47 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def rotate_to_axes(points: DataFrame, block) -> DataFrame:
+    """Adds ``w``: each vector centred and expressed along its block's principal axes (largest
+    variance first). The rotation keeps distances, so a grid over the first few coordinates of
+    ``w`` separates points better than one over the raw first coordinates. Only the per-block
+    covariance (dims x dims) is gathered to the driver."""
+    block = list(block)
+    pairs = [(i, j) for i in range(MAX_DIMS) for j in range(i, MAX_DIMS)]
+    aggs = [f"avg(try_element_at(v, {i + 1})) AS m{i}" for i in range(MAX_DIMS)]
+    aggs += [f"covar_pop(try_element_at(v, {i + 1}), try_element_at(v, {j + 1})) AS c{i}_{j}" for i, j in pairs]
+    aggs.append("max(size(v)) AS d")
+    rows = points.groupBy(*block).agg(*[F.expr(a) for a in aggs]).collect()
+    out = []
+    for r in rows:
+        d = int(r["d"])
+        cov = np.zeros((d, d))
+        for i in range(d):
+            for j in range(i, d):
+                cov[i, j] = cov[j, i] = r[f"c{i}_{j}"] or 0.0
+        vals, vecs = np.linalg.eigh(cov)
+        order = np.argsort(-vals, kind="stable")
+        axes = [[float(x) for x in vecs[:, k]] for k in order]
+        out.append(tuple(r[b] for b in block) + ([float(r[f"m{i}"] or 0.0) for i in range(d)], axes))
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in points.select(*block).schema.fields)
+    table = points.sparkSession.createDataFrame(out, f"{fields}, _mean array<double>, _axes array<array<double>>")
+    return points.join(F.broadcast(table), block).withColumn(
+        "w",
+        F.expr(
+            "transform(_axes, a -> aggregate(zip_with(zip_with(v, _mean, (x, m) -> x - m), a, (x, c) -> x * c), "
+            "0D, (s, t) -> s + t))"
+        ),
+    ).drop("_mean", "_axes")
+
+
 def _grid_search(queries: DataFrame, base: DataFrame, block, sizes, prove: bool = True):
     """Searches ``queries`` against ``base`` level by level; returns (settled parts, pending)."""
     found, pending = [], queries
     for level, size in enumerate(sizes):
         last = level == len(sizes) - 1
         best = _best(candidate_pairs(pending, base, size, block), block)
-        settled = _checkpoint(best if (last or not prove) else best.filter(F.col("distance") <= size))
+        settled = best if (last or not prove) else best.filter(F.col("distance") <= F.col("margin"))
+        settled = _checkpoint(settled.drop("margin"))
         found.append(settled)
         pending = _checkpoint(pending.join(settled.select(*block, "id"), [*block, "id"], "left_anti"))
         if pending.isEmpty():
@@ -260,7 +312,7 @@ def _grid_search(queries: DataFrame, base: DataFrame, block, sizes, prove: bool
 
 
 def _level_sizes(reps: DataFrame, start: float, growth: float) -> list[float]:
-    head = f"slice(v, 1, {PROJECTED_DIMS})"
+    head = f"slice(w, 1, {PROJECTED_DIMS})"
     spread = reps.selectExpr(f"max(array_max({head})) - min(array_min({head})) AS r").first()["r"]
     spread = float(spread or 0.0) + 1.0
     sizes, size = [], start
@@ -284,8 +336,8 @@ def nearest_neighbors(
 
     Ties go to the smaller id. Repeated vectors are collapsed first (members of a repeated vector
     are each other's neighbours at distance 0, so a hot vector never multiplies candidates), then
-    distinct vectors are searched on a grid over the first three coordinates whose cells grow by
-    ``growth`` per level. A point whose best candidate is within the cell size is settled, since
+    distinct vectors are searched on a grid over their first three principal coordinates whose
+    cells grow by ``growth`` per level. A point whose best candidate is within the cell size is settled, since
     anything outside the adjacent cells is farther than one cell; the last level spans the data,
     so the search is exact. With ``exact=False`` one level of ``approx_cell`` is searched and its
     best candidate accepted; only points with no candidate go on to the exact search.
@@ -299,7 +351,7 @@ def nearest_neighbors(
         .agg(F.min("id").alias("neighbor_id"))
         .select(*block, F.col("rep").alias("id"), "neighbor_id", F.lit(0.0).alias("distance"))
     )
-    base = _checkpoint(groups.select(*block, F.col("rep").alias("id"), "v", "cnt"))
+    base = _checkpoint(rotate_to_axes(groups.select(*block, F.col("rep").alias("id"), "v", "cnt"), block))
     singles = base.filter(F.col("cnt") == 1).drop("cnt")
     reps = base.drop("cnt")
     sizes = _level_sizes(reps, start, growth)
@@ -318,7 +370,10 @@ def nearest_neighbors(
 def pairs_within(points: DataFrame, radius: float, block=("arm",)) -> DataFrame:
     """Every unordered pair of distinct points of a block within ``radius`` (a < b)."""
     block = list(block)
-    pairs = candidate_pairs(points, points, radius, block).filter(
+    rotated = _checkpoint(rotate_to_axes(points, block))
+    # Cells a hair wider than the radius, so rounding in the rotation cannot split a pair.
+    cell = radius * (1 + 1e-9) + 1e-9
+    pairs = candidate_pairs(rotated, rotated, cell, block).drop("margin").filter(
         (F.col("qid") < F.col("bid")) & (F.col("distance") <= radius)
     )
     return pairs.select(*block, F.col("qid").alias("pose_a"), F.col("bid").alias("pose_b"), "distance")
