@@ -120,7 +120,10 @@ def tag_posts(
     returned as ``(post_id, model, status, reply, replied_at)``."""
     existing, banned = list(existing), list(banned)
     todo = posts.filter(F.col("tags").isNull()).select("id", "content").repartition(concurrency)
-    build = lambda r: (r["id"], tag_messages(r["content"], existing, banned))
+
+    def build(r):
+        return r["id"], tag_messages(r["content"], existing, banned)
+
     calls = _call_rows(
         todo, client_factory, build, TAG_TEMPERATURE, TAG_REPLY_SCHEMA,
         "key long, reply string, status string, replied_at timestamp_ntz",
@@ -138,7 +141,10 @@ def summarize_tags(
     """One model call per digest tag over its formatted lines; a failed call gives ''. Summaries
     are trimmed of edge white space, stored at ``out_path`` and returned as (tag, summary)."""
     todo = lines.select("tag", "text").repartition(concurrency)
-    build = lambda r: (r["tag"], summary_messages(r["tag"], r["text"]))
+
+    def build(r):
+        return r["tag"], summary_messages(r["tag"], r["text"])
+
     calls = _call_rows(
         todo, client_factory, build, SUMMARY_TEMPERATURE, None,
         "key string, reply string, status string, replied_at timestamp_ntz",

@@ -224,7 +224,10 @@ def burst_deltas(samples: DataFrame) -> DataFrame:
 
 def _swipe_step() -> str:
     nu, nl = "(acc.tu + x.ud)", "(acc.tl + x.lr)"
-    sign = lambda t: f"(CASE WHEN {t} >= {SWIPE_THRESHOLD} THEN 1 WHEN {t} <= -{SWIPE_THRESHOLD} THEN -1 ELSE 0 END)"
+
+    def sign(t):
+        return f"(CASE WHEN {t} >= {SWIPE_THRESHOLD} THEN 1 WHEN {t} <= -{SWIPE_THRESHOLD} THEN -1 ELSE 0 END)"
+
     small = f"(abs(x.ud) < {SMALL_DELTA} AND abs(x.lr) < {SMALL_DELTA})"
     zero = "(x.ud = 0 AND x.lr = 0)"
     quiet = f"({sign(nu)} = 0 AND {sign(nl)} = 0 AND {small})"

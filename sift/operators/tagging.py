@@ -169,15 +169,18 @@ def niche_tag_digest(
 
 def digest_lines(digest: DataFrame) -> DataFrame:
     """The prompt text per digest tag: one ``- [date] author: content`` line per post."""
-    line = lambda x: F.concat(
-        F.lit("- ["),
-        F.date_format(x["post_dates"], "yyyy-MM-dd HH:mm:ss"),
-        F.lit("] "),
-        F.coalesce(x["users"], F.lit("None")),
-        F.lit(": "),
-        x["posts"],
-        F.lit("\n"),
-    )
+
+    def line(x):
+        return F.concat(
+            F.lit("- ["),
+            F.date_format(x["post_dates"], "yyyy-MM-dd HH:mm:ss"),
+            F.lit("] "),
+            F.coalesce(x["users"], F.lit("None")),
+            F.lit(": "),
+            x["posts"],
+            F.lit("\n"),
+        )
+
     zipped = F.arrays_zip("posts", "users", "post_dates")
     return digest.select(
         "tag",
