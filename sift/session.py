@@ -36,31 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster the setting must be present, since a machine-local folder is not visible to
     other executors. In local mode an unset value is filled with a fresh temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if root:
-        _ensure_spark_checkpoint(spark, root)
-        return root.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
-        raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="sift-checkpoint-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    _ensure_spark_checkpoint(spark, root)
-    return root
-
-
-def _ensure_spark_checkpoint(spark: SparkSession, root: str) -> None:
-    try:
-        sc = spark.sparkContext
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-    except Exception:
-        pass
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
+        root = tempfile.mkdtemp(prefix="sift-checkpoint-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -3,15 +3,12 @@ import tempfile
 
 import pytest
 
-from sift.session import CHECKPOINT_CONF, build_session
+from sift.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", partitions=8, app="sift-tests")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="sift-tests-"))
-    yield session
+    yield build_session("local[4]", partitions=8, app="sift-tests")
 
 
 @pytest.fixture(scope="session")
