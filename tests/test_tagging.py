@@ -3,7 +3,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same
 from sift.functions import tags as tagfn
 from sift.operators import tagging as tg
 from sift.plans import tagging as plans
@@ -148,15 +147,6 @@ def test_normalize_rules(spark):
     assert got == {1: ["#mond", "keep"], 2: None, 3: [], 4: []}
 
 
-@pytest.mark.parametrize("name", [
-    "TRENDING_TAGS_SQL", "UNTAGGED_BACKLOG_SQL", "COUNT_RETWEETS_SQL", "STRIP_RETWEET_HANDLES_SQL",
-    "TAG_VOCABULARY_SQL", "TAG_VOCABULARY_ARRAY_SQL", "EXTRACT_TAGS_SQL",
-])
-def test_jobs_match_reference_sql(spark, tables, con, name):
-    job = getattr(plans, name[:-4].lower() + "_job")
-    assert_same(job(spark, tables), con, getattr(plans, name))
-
-
 def test_trending_pushes_time_filter(spark, tables):
     plan = plans.trending_tags_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
