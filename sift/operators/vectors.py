@@ -311,10 +311,20 @@ def _grid_search(queries: DataFrame, base: DataFrame, block, sizes, prove: bool
     return found, pending
 
 
-def _level_sizes(reps: DataFrame, start: float, growth: float) -> list[float]:
+def _level_sizes(reps: DataFrame, block, start: float | None, growth: float) -> list[float]:
+    """Cell sizes, finest first. Without ``start`` the first size is the typical spacing of the
+    densest block in projected space (its spread over the cube root of its size), so the first
+    level holds a few points per cell at any data volume."""
     head = f"slice(w, 1, {PROJECTED_DIMS})"
-    spread = reps.selectExpr(f"max(array_max({head})) - min(array_min({head})) AS r").first()["r"]
-    spread = float(spread or 0.0) + 1.0
+    per_block = reps.groupBy(*block).agg(
+        F.expr(f"max(array_max({head})) - min(array_min({head}))").alias("r"),
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"max(least(size(w), {PROJECTED_DIMS}))").alias("p"),
+    ).collect()
+    spread = max((float(r["r"] or 0.0) for r in per_block), default=0.0) + 1.0
+    if start is None:
+        spacing = [float(r["r"] or 0.0) / max(1.0, float(r["n"])) ** (1.0 / max(1, r["p"] or 1)) for r in per_block]
+        start = max(min([x for x in spacing if x > 0], default=1.0), 1e-6)
     sizes, size = [], start
     while size < spread:
         sizes.append(size)
@@ -327,7 +337,7 @@ def _level_sizes(reps: DataFrame, start: float, growth: float) -> list[float]:
 def nearest_neighbors(
     points: DataFrame,
     block=("arm",),
-    start: float = 1.0,
+    start: float | None = None,
     growth: float = 4.0,
     exact: bool = True,
     approx_cell: float = 8.0,
@@ -337,8 +347,9 @@ def nearest_neighbors(
     Ties go to the smaller id. Repeated vectors are collapsed first (members of a repeated vector
     are each other's neighbours at distance 0, so a hot vector never multiplies candidates), then
     distinct vectors are searched on a grid over their first three principal coordinates whose
-    cells grow by ``growth`` per level. A point whose best candidate is within the cell size is settled, since
-    anything outside the adjacent cells is farther than one cell; the last level spans the data,
+    cells grow by ``growth`` per level, starting from the data's typical spacing unless ``start``
+    is given. A point whose best candidate is within the cell size is settled, since anything
+    outside the adjacent cells is farther than one cell; the last level spans the data,
     so the search is exact. With ``exact=False`` one level of ``approx_cell`` is searched and its
     best candidate accepted; only points with no candidate go on to the exact search.
     """
@@ -354,7 +365,7 @@ def nearest_neighbors(
     base = _checkpoint(rotate_to_axes(groups.select(*block, F.col("rep").alias("id"), "v", "cnt"), block))
     singles = base.filter(F.col("cnt") == 1).drop("cnt")
     reps = base.drop("cnt")
-    sizes = _level_sizes(reps, start, growth)
+    sizes = _level_sizes(reps, block, start, growth)
     if exact:
         found, _ = _grid_search(singles, reps, block, sizes)
     else:
