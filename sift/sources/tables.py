@@ -17,6 +17,32 @@ def register_tables(spark: SparkSession, tables_dir: str, names) -> None:
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
 
 
+def read_query(spark: SparkSession, query: str, params: dict | list | None = None) -> DataFrame:
+    """Runs SQL over registered tables and views with bound parameters: a dict binds ``:name``
+    markers and a list binds ``?`` markers. Values are bound, never pasted into the text."""
+    return spark.sql(query, args=params)
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower: int | None = None,
+    upper: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """A remote database table over JDBC. With a numeric ``partition_column`` and its bounds the
+    read is split into ``partitions`` range queries that executors run in parallel."""
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    return spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+        numPartitions=partitions, properties=properties or {},
+    )
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A headed CSV file with inferred (or given) types; quoted fields may span lines.
 

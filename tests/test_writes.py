@@ -136,3 +136,14 @@ def test_hysteresis_stream_corrects_late_rows(spark, scratch):
     whole = spark.createDataFrame(first + late, schema)
     assert got == sorted((r["reading_id"], r["state"]) for r in sg.hysteresis(whole).collect())
     assert got == [(1, 1), (2, 0), (3, 0)]
+
+
+def test_read_query_binds_parameters(spark, target):
+    from sift.sources.tables import read_query
+
+    target.createOrReplaceTempView("bound_posts")
+    named = read_query(spark, "SELECT id FROM bound_posts WHERE content = :c", {"c": "b"}).collect()
+    positional = read_query(spark, "SELECT id FROM bound_posts WHERE id > ?", [1]).collect()
+    # A made-up injection attempt: bound as a value, it matches no row.
+    quoted = read_query(spark, "SELECT id FROM bound_posts WHERE content = :c", {"c": "a' OR '1'='1"}).collect()
+    assert [r["id"] for r in named] == [2] and [r["id"] for r in positional] == [2] and quoted == []
