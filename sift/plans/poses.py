@@ -129,13 +129,14 @@ def pose_dataset(p: DataFrame, out_root: str) -> DataFrame:
             "pose_id", "copy", "arm", F.col("joints").alias("v")
         )
     )
-    rows = rows.withColumn("id", F.col("pose_id") * 16 + F.col("copy"))
+    # Rows are identified by (pose, copy); a struct id orders like the pair and cannot overflow.
+    rows = rows.withColumn("id", F.struct("pose_id", "copy"))
     clusters = vx.kmeans(rows.select(F.col("id").alias("pose_id"), "arm", "v"), CLUSTERS, CLUSTER_SEED)
     pts = rows.join(clusters.select(F.col("pose_id").alias("id"), "cluster"), "id")
     nn = vx.nearest_neighbors(pts.select("id", "arm", "cluster", "v"), block=("arm", "cluster"))
     data = pts.join(nn.select("id", "neighbor_id", "distance"), "id", "left").selectExpr(
         "pose_id", "copy", "arm", "cluster", f"{vx.encode_sql('v')} AS encoded",
-        "neighbor_id", "distance",
+        "neighbor_id.pose_id AS neighbor_pose_id", "neighbor_id.copy AS neighbor_copy", "distance",
     )
     return write_encoded(data, out_root)
 
