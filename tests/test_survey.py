@@ -175,3 +175,9 @@ def test_approx_quartiles_close_to_exact(spark, tables):
             upto = np.searchsorted(s, r[k], side="right") / len(s)
             assert below - 0.01 <= p <= upto + 0.01
         assert r["n"] == exact[r["column_name"]]["n"]
+
+
+def test_correlation_small_example(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (2.0, None), (3.0, 5.0), (None, 9.0), (7.0, 6.0)], "a double, b double")
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in pf.correlation_matrix(df, ["a", "b"]).collect()}
+    assert round(got[("a", "b")], 6) == 0.891042 and got[("b", "a")] == got[("a", "b")]
