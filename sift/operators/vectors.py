@@ -311,10 +311,18 @@ def _grid_search(queries: DataFrame, base: DataFrame, block, sizes, prove: bool
     return found, pending
 
 
-def _level_sizes(reps: DataFrame, block, start: float | None, growth: float) -> list[float]:
+def _max_cell_load(reps: DataFrame, block, size: float) -> int:
+    load = _cells(reps, size).groupBy(*block, "cell").count().agg(F.max("count")).first()[0]
+    return int(load or 0)
+
+
+def _level_sizes(
+    reps: DataFrame, block, start: float | None, growth: float, cell_cap: int
+) -> list[float]:
     """Cell sizes, finest first. Without ``start`` the first size is the typical spacing of the
-    densest block in projected space (its spread over the cube root of its size), so the first
-    level holds a few points per cell at any data volume."""
+    densest block in projected space (its spread over the cube root of its size), then made finer
+    until no cell holds more than ``cell_cap`` points, so a dense clump of distinct vectors is
+    split over many cells instead of being compared all against all."""
     head = f"slice(w, 1, {PROJECTED_DIMS})"
     per_block = reps.groupBy(*block).agg(
         F.expr(f"max(array_max({head})) - min(array_min({head}))").alias("r"),
@@ -325,6 +333,11 @@ def _level_sizes(reps: DataFrame, block, start: float | None, growth: float) ->
     if start is None:
         spacing = [float(r["r"] or 0.0) / max(1.0, float(r["n"])) ** (1.0 / max(1, r["p"] or 1)) for r in per_block]
         start = max(min([x for x in spacing if x > 0], default=1.0), 1e-6)
+        # Each step divides the densest cell's width; 40 steps reach far below float spacing.
+        for _ in range(40):
+            if _max_cell_load(reps, block, start) <= cell_cap:
+                break
+            start /= growth
     sizes, size = [], start
     while size < spread:
         sizes.append(size)
@@ -341,16 +354,17 @@ def nearest_neighbors(
     growth: float = 4.0,
     exact: bool = True,
     approx_cell: float = 8.0,
+    cell_cap: int = 4096,
 ) -> DataFrame:
     """For each point ``(id, *block, v)``, its nearest other point of the same block.
 
     Ties go to the smaller id. Repeated vectors are collapsed first (members of a repeated vector
     are each other's neighbours at distance 0, so a hot vector never multiplies candidates), then
     distinct vectors are searched on a grid over their first three principal coordinates whose
-    cells grow by ``growth`` per level, starting from the data's typical spacing unless ``start``
-    is given. A point whose best candidate is within the cell size is settled, since anything
-    outside the adjacent cells is farther than one cell; the last level spans the data,
-    so the search is exact. With ``exact=False`` one level of ``approx_cell`` is searched and its
+    cells grow by ``growth`` per level, starting from the data's typical spacing (refined until no
+    cell holds more than ``cell_cap`` points) unless ``start`` is given. A point whose best
+    candidate is within the cell size is settled, since anything outside the adjacent cells is
+    farther than one cell; the last level spans the data, so the search is exact. With ``exact=False`` one level of ``approx_cell`` is searched and its
     best candidate accepted; only points with no candidate go on to the exact search.
     """
     block = list(block)
@@ -365,7 +379,7 @@ def nearest_neighbors(
     base = _checkpoint(rotate_to_axes(groups.select(*block, F.col("rep").alias("id"), "v", "cnt"), block))
     singles = base.filter(F.col("cnt") == 1).drop("cnt")
     reps = base.drop("cnt")
-    sizes = _level_sizes(reps, block, start, growth)
+    sizes = _level_sizes(reps, block, start, growth, cell_cap)
     if exact:
         found, _ = _grid_search(singles, reps, block, sizes)
     else:
