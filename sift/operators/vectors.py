@@ -217,12 +217,14 @@ def _cells(df: DataFrame, size: float) -> DataFrame:
 
 
 def _probe_cells(df: DataFrame) -> DataFrame:
-    """One row per adjacent cell (the cell itself included) of each point."""
+    """One row per adjacent cell (the cell itself included) of each point, as ``ck``: the same
+    64-bit hash of the cell coordinates that base points carry. Equal hashes are probed once, so
+    a base point meets each query at most once even if two cells' hashes collide."""
     return df.withColumn(
-        "cell",
+        "ck",
         F.explode(F.expr(
             f"array_distinct(transform({_offsets(PROJECTED_DIMS)}, "
-            f"o -> slice(zip_with(cell, o, (c, d) -> c + d), 1, size(cell))))"
+            f"o -> xxhash64(slice(zip_with(cell, o, (c, d) -> c + d), 1, size(cell)))))"
         )),
     )
 
@@ -231,9 +233,11 @@ def candidate_pairs(queries: DataFrame, base: DataFrame, size: float, block) ->
     """Pairs (query, base point) lying in adjacent grid cells of ``size`` over the first few
     coordinates, within the same block. Any two points closer than ``size`` are among them."""
     q = _cells(queries, size).withColumn("margin", F.expr(_margin_sql(size)))
-    q = _probe_cells(q).select(*block, "cell", F.col("id").alias("qid"), F.col("v").alias("qv"), "margin")
-    b = _cells(base, size).select(*block, "cell", F.col("id").alias("bid"), F.col("v").alias("bv"))
-    return q.join(b, [*block, "cell"]).filter(F.col("qid") != F.col("bid")).withColumn(
+    # Cells are joined by a 64-bit hash of their coordinates, a cheaper key than the array. A
+    # collision only adds candidates, and extra candidates never make the nearest one wrong.
+    q = _probe_cells(q).select(*block, "ck", F.col("id").alias("qid"), F.col("v").alias("qv"), "margin")
+    b = _cells(base, size).select(*block, F.xxhash64("cell").alias("ck"), F.col("id").alias("bid"), F.col("v").alias("bv"))
+    return q.join(b, [*block, "ck"]).filter(F.col("qid") != F.col("bid")).withColumn(
         "distance", F.expr(distance_sql("qv", "bv", MAX_DIMS))
     )
 
