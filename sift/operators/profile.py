@@ -117,12 +117,34 @@ def column_types(df: DataFrame) -> DataFrame:
 
 
 def value_counts(df: DataFrame, cols=None) -> DataFrame:
-    """Frequency of every value (NULL included) of each text column, ranked within the column."""
+    """Frequency of every value (NULL included) of each text column, ranked within the column.
+
+    The rank is computed without putting a column's values in one task: the counts are sorted
+    globally (range partitioned), each sorted partition numbers its rows, and a partition's rows
+    are shifted by the rows of the same column in earlier partitions. That offset table has one
+    row per partition and column, so it is small whatever the number of distinct values.
+    """
+    from sift.session import checkpoint_root
+
     cols = cols or string_columns(df)
     long = long_values(df, cols, cast="string")
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())
-    return counts.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    ordered = counts.orderBy("column_name", F.col("n").desc(), F.col("value").asc_nulls_last())
+    numbered = ordered.select(
+        "column_name", "value", "n",
+        F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"),
+    )
+    # Numbering must be read twice from one fixed result, so it is written once.
+    checkpoint_root(df.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
+    parts = numbered.groupBy("_part", "column_name").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_cnt")
+    )
+    before = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    return numbered.join(F.broadcast(offsets.select("_part", "column_name", "_first", "_off")), ["_part", "column_name"]).select(
+        "column_name", "value", "n", (F.col("_off") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("rank")
+    )
 
 
 def class_counts(df: DataFrame, col: str) -> DataFrame:

@@ -181,3 +181,22 @@ def test_correlation_small_example(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, None), (3.0, 5.0), (None, 9.0), (7.0, 6.0)], "a double, b double")
     got = {(r["col_a"], r["col_b"]): r["r"] for r in pf.correlation_matrix(df, ["a", "b"]).collect()}
     assert round(got[("a", "b")], 6) == 0.891042 and got[("b", "a")] == got[("a", "b")]
+
+
+def test_value_count_ranks_span_partitions(spark):
+    rng = np.random.default_rng(5)
+    words = [f"w{int(x)}" for x in rng.integers(0, 3000, 20000)]
+    rows = [(w, w[:2] if i % 3 else None) for i, w in enumerate(words)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r["column_name"], r["value"]): (r["n"], r["rank"]) for r in pf.value_counts(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    pdf = pd.DataFrame(rows, columns=["a", "b"])
+    for c in ["a", "b"]:
+        counts = pdf[c].value_counts(dropna=False)
+        order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
+        for rank, (value, n) in enumerate(order, start=1):
+            value = None if (value is None or (isinstance(value, float) and math.isnan(value))) else value
+            assert got[(c, value)] == (n, rank)
