@@ -48,3 +48,12 @@ def test_scans_read_only_needed_columns(spark, tables):
     plan = tagging.trending_tags_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
     schema = plan[plan.index("ReadSchema: "):].split("\n")[0]
     assert "content" not in schema and "tags" in schema and "created_at" in schema
+
+
+@pytest.mark.parametrize("job", [
+    poses.nearest_pairs_radius_job, tagging.niche_tag_digest_job, writes.post_history_insert_job,
+    survey.contingency_job, survey.kde_curve_job, sensors.gated_hysteresis_job,
+], ids=lambda f: f.__name__)
+def test_no_cross_join(spark, tables, job):
+    plan = job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
