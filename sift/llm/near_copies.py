@@ -18,10 +18,12 @@ from sift.llm.hashing import mix, signed, word_blocks
 SHINGLE_WORDS = 5
 #: Positions of a signature. Each holds 8 bits of the smallest of all shingle hashes under its own hash function.
 POSITIONS = 64
+#: Further hash functions give one bit each; these bits tell apart candidates that share an index key by chance.
+BITS = 256
 #: Standard deviations that a signature distance may lie above its expected value before a pair is passed over.
-MARGIN = 5.0
+MARGIN = 4.0
 
-_factors = np.random.default_rng(11).integers(1, 2**63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_factors = np.random.default_rng(11).integers(1, 2**63, BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -44,11 +46,12 @@ def shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.
 
 
 def allowed_distance(similarity: float) -> tuple[int, int]:
-    """Signature positions, and lowest bits of positions, in which two texts of this similarity may differ."""
-    def most(p: float) -> int:
-        return math.ceil(POSITIONS * p + MARGIN * math.sqrt(POSITIONS * p * (1 - p)))
+    """Positions and bits in which the signatures of two texts of this similarity may differ."""
 
-    return most(1 - similarity), most((1 - similarity) / 2)
+    def most(n: int, p: float) -> int:
+        return math.ceil(n * p + MARGIN * math.sqrt(n * p * (1 - p)))
+
+    return most(POSITIONS, 1 - similarity), most(BITS, (1 - similarity) / 2)
 
 
 def index_keys(signatures: np.ndarray, distance: int) -> np.ndarray:
@@ -78,15 +81,16 @@ def _signed_sets(distance: int):
                 some = np.flatnonzero(size)
                 at = first[:-1][some]
                 set_hash = np.zeros(len(size), np.uint64)
-                bits = np.zeros(len(size), np.uint64)
+                bits = np.zeros((len(size), BITS // 64), np.uint64)
                 signatures = np.zeros((len(some), POSITIONS), np.uint64)
                 if len(some):
                     set_hash[some] = np.add.reduceat(mix(values), at)
                     for i, factor in enumerate(_factors):
                         least = np.minimum.reduceat((values * factor) ^ (values >> np.uint64(32)), at)
-                        signatures[:, i] = mix(least) & np.uint64(255)
-                    low = signatures & np.uint64(1)
-                    bits[some] = (low << np.arange(POSITIONS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+                        least = mix(least)
+                        bits[some, i // 64] |= (least >> np.uint64(63)) << np.uint64(i % 64)
+                        if i < POSITIONS:
+                            signatures[:, i] = least & np.uint64(255)
                 keys = index_keys(signatures, distance)
                 offsets = np.zeros(len(size) + 1, np.int32)
                 np.cumsum(np.where(size > 0, keys.shape[1], 0), out=offsets[1:])
@@ -95,7 +99,7 @@ def _signed_sets(distance: int):
                         batch.column("doc_id").slice(row, len(size)),
                         pa.array(size.astype(np.int64)),
                         pa.array(signed(set_hash)),
-                        pa.array(signed(bits)),
+                        pa.FixedSizeListArray.from_arrays(pa.array(signed(bits.ravel())), BITS // 64).cast(pa.list_(pa.int64())),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(signed(keys.ravel()))),
                     ],
                     names=["doc_id", "n_shingles", "set_hash", "bits", "keys"],
@@ -146,7 +150,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     docs = only(docs, "doc_id", "text")
     distance, bit_distance = allowed_distance(percent / 100)
     signed_sets = docs.mapInArrow(
-        _signed_sets(distance), "doc_id bigint, n_shingles bigint, set_hash bigint, bits bigint, keys array<bigint>"
+        _signed_sets(distance), "doc_id bigint, n_shingles bigint, set_hash bigint, bits array<bigint>, keys array<bigint>"
     )
     signed_sets = stored(signed_sets, "near-copy-signatures")
     same = ["n_shingles", "set_hash"]
@@ -156,19 +160,18 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         .select(*same, "first.*")
     )
     classes = stored(classes, "near-copy-classes")
-    heads = classes.select("doc_id").distinct()
-    entries = (
-        signed_sets.where("doc_id is not null").select("doc_id", "bits", F.explode("keys").alias("key"))
-        .join(heads, "doc_id", "left_semi")
-    )
-    shared = entries.groupBy("key").agg(F.min(F.struct("doc_id", "bits")).alias("head"), F.count("*").alias("n")).where("n > 1")
-    entries = stored(entries.join(shared.select("key", "head"), "key"), "near-copy-index")
+    heads = classes.select("doc_id", "bits").dropDuplicates(["doc_id"])
+    entries = signed_sets.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key")).join(heads.select("doc_id"), "doc_id", "left_semi")
+    shared = entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    entries = stored(entries.join(shared.select("key", "head"), "key").join(heads, "doc_id"), "near-copy-index")
 
     def close(x, y):
-        return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= bit_distance
+        return sum(F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(BITS // 64)) <= bit_distance
 
-    pivots = entries.where(F.col("doc_id") > F.col("head.doc_id")).where(close("bits", "head.bits"))
-    links = stored(_confirmed(pivots.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")), docs, percent), "near-copy-links")
+    pivots = entries.where("doc_id > head").select("doc_id", "bits", "head").distinct()
+    first = heads.select(F.col("doc_id").alias("head"), F.col("bits").alias("head_bits"))
+    pivots = pivots.join(first, (pivots["head"] == first["head"]) & close("bits", "head_bits")).select(first["head"].alias("a"), F.col("doc_id").alias("b"))
+    links = stored(_confirmed(pivots, docs, percent), "near-copy-links")
     joined = connected_components(links)
 
     entries = entries.select("key", "doc_id", "bits").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
