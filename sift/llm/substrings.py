@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,45 +36,55 @@ def anchored(block: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return at, best, hashes[best]
 
 
+@dataclass
+class Seeds:
+    """Runs of neighbouring windows that share an anchor."""
+
+    text: np.ndarray  # place of the text in its block
+    begin: np.ndarray  # first word of the first window
+    size: np.ndarray  # number of windows
+    anchor: np.ndarray
+    context: np.ndarray  # hash of all words of the run and of where the anchor stands in it
+
+    @classmethod
+    def of(cls, block: Words, window: int) -> Seeds:
+        at, place, hashes = anchored(block, window)
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        begin, size = at[first], np.diff(np.append(first, len(at)))
+        context = block.runs(begin, size + window - 1) + (place[first] - begin).astype(np.uint64) if len(first) else hashes[first]
+        return cls(block.text_of_word()[begin], begin, size, hashes[first], context)
+
+
 def _anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column("text")):
-                _, place, hashes = anchored(block, window)
-                fresh = np.ones(len(place), bool)
-                fresh[1:] = place[1:] != place[:-1]
-                anchor, n = np.unique(hashes[fresh], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(signed(anchor)), pa.array(n.astype(np.int64))], names=["anchor", "n"])
+                seeds = Seeds.of(block, window)
+                yield pa.RecordBatch.from_arrays([pa.array(signed(seeds.anchor)), pa.array(signed(seeds.context))], names=["anchor", "context"])
 
     return run
 
 
 def _seeds(window: int):
-    """One row per run of windows with the same anchor: place, hash of all its words, hash of each window."""
+    """One row per run of windows with the same anchor, with the hash of each window."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column("text")):
-                at, place, hashes = anchored(block, window)
-                fresh = np.ones(len(at), bool)
-                fresh[1:] = place[1:] != place[:-1]
-                first = np.flatnonzero(fresh)
-                size = np.diff(np.append(first, len(at)))
-                text = block.text_of_word()[at[first]]
-                begin = at[first]
-                context = block.runs(begin, size + window - 1) if len(first) else hashes[first]
-                rows = pa.array(text + block.rows[0])
-                offsets = pa.array(np.append(first, len(at)).astype(np.int32))
+                seeds = Seeds.of(block, window)
+                rows = pa.array(seeds.text + block.rows[0])
+                offsets = pa.array(np.append(0, np.cumsum(seeds.size)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").take(rows),
                         batch.column("text_hash").take(rows),
-                        pa.array((begin - block.first[text]).astype(np.int32)),
-                        pa.array(signed(hashes[first])),
-                        pa.array(signed(context + (place[first] - begin).astype(np.uint64))),
-                        pa.ListArray.from_arrays(offsets, pa.array(signed(block.runs(at, window)))),
+                        pa.array((seeds.begin - block.first[seeds.text]).astype(np.int32)),
+                        pa.array(seeds.size.astype(np.int32)),
+                        pa.array(signed(seeds.anchor)),
+                        pa.array(signed(seeds.context)),
+                        pa.ListArray.from_arrays(offsets, pa.array(signed(block.runs(block.starts(window), window)))),
                     ],
-                    names=["doc_id", "text_hash", "begin", "anchor", "context", "windows"],
+                    names=["doc_id", "text_hash", "begin", "size", "anchor", "context", "windows"],
                 )
 
     return run
@@ -90,7 +101,9 @@ def _cut(window: int):
                 if runs[i].is_valid:
                     steps = np.zeros(len(words) + 1, np.int64)
                     for found in runs[i]:
-                        at = found["begin"].as_py() + found["places"].values.to_numpy(zero_copy_only=False)
+                        places = found["places"]
+                        places = places.values.to_numpy(zero_copy_only=False) if places.is_valid else np.arange(found["size"].as_py())
+                        at = found["begin"].as_py() + places
                         np.add.at(steps, at, 1)
                         np.add.at(steps, at + window, -1)
                     words = [words[j] for j in np.flatnonzero(np.cumsum(steps[:-1]) == 0)]
@@ -113,37 +126,41 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     repeat both doc_id and text count as different places.
 
     Seed: each window has an anchor, the smallest hash of its 8-word runs, so equal windows have
-    equal anchors. Only anchors that occur twice go on. Extend: windows around a shared anchor are
-    compared as whole hashes, once per different context, so a passage with thousands of copies
-    costs as much as one with two; overlapping windows make up the maximal repeats. Counting
-    contexts takes the place of extending every pair of places.
+    equal anchors, and neighbouring windows with one anchor form a run. Only anchors that occur
+    twice go on. Extend: a run whose whole context occurs again is repeated as it stands. Where an
+    anchor has several contexts, repeats begin or end there, and its windows are compared one by
+    one, once per different context. So a passage with thousands of copies costs as much as one with
+    two, and no pairs of places are formed; overlapping windows make up the maximal repeats.
     """
     docs = only(docs, "doc_id", "text")
     keyed = docs.withColumn("text_hash", F.xxhash64("text"))
-    anchors = docs.select("text").mapInArrow(_anchors(window), "anchor bigint, n bigint")
-    repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-
-    def slot(anchor):
-        return F.shiftrightunsigned(anchor, 64 - SKETCH_BITS)
+    anchors = docs.select("text").mapInArrow(_anchors(window), "anchor bigint, context bigint").groupBy("anchor")
+    repeated = anchors.agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high")).where("n > 1")
 
-    sketch = repeated.groupBy(F.shiftright(slot("anchor"), 6).alias("part")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - SKETCH_BITS}) & 63 as int))")).alias("set")
+    slot = F.shiftrightunsigned("anchor", 64 - SKETCH_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - SKETCH_BITS}) & 63 as int))")
+    sketch = repeated.groupBy(F.shiftright(slot, 6).alias("part")).agg(
+        F.bit_or(bit).alias("twice"), F.bit_or(F.when(F.col("low") < F.col("high"), bit).otherwise(0)).alias("varied")
     )
-    seeds = keyed.mapInArrow(
-        _seeds(window), "doc_id bigint, text_hash bigint, begin int, anchor bigint, context bigint, windows array<bigint>"
-    ).withColumn("slot", slot("anchor"))
     # The sketch has at most 2**20 rows whatever the input. It may let single anchors pass, never drops a repeated one.
-    seeds = seeds.join(F.broadcast(stored(sketch, "anchor-sketch")), F.shiftright("slot", 6) == F.col("part"))
-    seeds = seeds.where(F.expr("(shiftrightunsigned(set, cast(slot & 63 as int)) & 1) = 1")).drop("slot", "part", "set")
+    seeds = (
+        keyed.mapInArrow(_seeds(window), "doc_id bigint, text_hash bigint, begin int, size int, anchor bigint, context bigint, windows array<bigint>")
+        .join(F.broadcast(stored(sketch, "anchor-sketch")), F.shiftright(slot, 6) == F.col("part"))
+        .where(F.col("twice").bitwiseAND(bit) != 0)
+        .withColumn("windows", F.when(F.col("varied").bitwiseAND(bit) != 0, F.col("windows")))
+        .drop("part", "twice", "varied")
+    )
     seeds = stored(seeds, "seeds")
 
-    contexts = seeds.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
-    places = stored(contexts.select("anchor", "context", "n", F.posexplode("windows").alias("place", "words")), "seed-windows")
+    whole = seeds.groupBy("anchor", "context").agg(F.count("*").alias("n")).where("n > 1")
+    varied = seeds.where("windows is not null").groupBy("anchor", "context").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
+    places = stored(varied.select("anchor", "context", "n", F.posexplode("windows").alias("place", "words")), "seed-windows")
     twice = places.groupBy("anchor", "words").agg(F.sum("n").alias("n")).where("n > 1").select("anchor", "words")
-    hits = places.join(twice, ["anchor", "words"]).groupBy("anchor", "context").agg(F.collect_list("place").alias("places"))
+    partly = places.where("n = 1").join(twice, ["anchor", "words"]).groupBy("anchor", "context").agg(F.collect_list("place").alias("places"))
+    hits = whole.select("anchor", "context", F.lit(None).cast("array<int>").alias("places")).union(partly)
     runs = (
         seeds.drop("windows").join(hits, ["anchor", "context"])
-        .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("begin", "places")).alias("runs"))
+        .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("begin", "size", "places")).alias("runs"))
     )
     runs = runs.select(F.col("doc_id").alias("run_doc"), F.col("text_hash").alias("run_hash"), "runs")
     return (
