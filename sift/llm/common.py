@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def count_words(text: Column) -> Column:
     """Number of words in a text, 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    # Splitting at one plain character needs no regular expression.
+    return F.coalesce(F.size(F.array_remove(F.split(text, " "), "")), F.lit(0)).cast("bigint")
 
 
 def only(df: DataFrame, *names: str) -> DataFrame:
@@ -57,12 +60,9 @@ def numbered(df: DataFrame, *order: Column) -> DataFrame:
         df.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}), "numbered"
     )
     parts = rows.groupBy("_part").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
-    earlier = parts.select(F.col("_part").alias("_before"), F.col("_n").alias("_rows"))
-    # One row per partition of the sort, so both sides are small whatever the input.
-    offsets = (
-        parts.join(F.broadcast(earlier), F.col("_before") < F.col("_part"), "left")
-        .groupBy("_part", "_first").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_offset"))
-    )
+    # One row per partition of the sort, so this stays small whatever the input.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
         rows.join(F.broadcast(offsets), "_part")
         .withColumn("row", F.col("_offset") + F.col("_at") - F.col("_first"))

@@ -52,8 +52,8 @@ FAMILIES = [
 #: How a licence is stated, from the surest wording down, with confidence. {name} and {version} are filled in.
 STATEMENTS = [
     (r"spdx license identifier {name}(?: {version})", 1.0),
-    (r"(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the |an? )?{name}(?: international| unported)?(?: public)?(?: licen[sc]e)?(?: version| v)? {version}", 0.98),
-    (r"{name}(?: international| unported)?(?: public)?(?: licen[sc]e)?(?: version| v)? {version}", 0.9),
+    (r"(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the |an? )?{name}(?: international| unported)?(?: public)?(?: licen[sc]e)?(?: version)? v?{version}", 0.98),
+    (r"{name}(?: international| unported)?(?: public)?(?: licen[sc]e)?(?: version)? v?{version}", 0.9),
 ]
 UNVERSIONED = [
     (r"spdx license identifier {name}", 0.97),

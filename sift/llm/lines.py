@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sift.llm.common import WORD, only, stored
+from sift.llm.common import count_words, only, stored
 
 #: Words that a repeated run must have at least. Shorter ones, such as a lone bracket or heading, are normal text.
 RUN_WORDS = 10
@@ -30,7 +30,7 @@ def remove_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFr
     key = ["_doc", "_text"]
     keyed = docs.withColumns({"_doc": F.col("doc_id"), "_text": F.xxhash64("text")})
     lines = keyed.select(*key, F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    lines = lines.select(*key, "line", F.xxhash64("words").alias("hash"), F.regexp_count("words", F.lit(WORD)).alias("n")).where("n > 0")
+    lines = lines.select(*key, "line", F.xxhash64("words").alias("hash"), count_words(F.col("words")).alias("n")).where("n > 0")
     order = Window.partitionBy(*key).orderBy("line")
     lines = lines.dropDuplicates([*key, "line"]).withColumn("until", F.sum("n").over(order))
     lines = lines.withColumn("since", F.col("until") - F.col("n"))

@@ -144,7 +144,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Equal sets are one class before anything is joined, so thousands of exact copies cost as much
     as one. Candidates share an index key of their signatures. First each class meets only the
-    smallest one under each of its keys; then only classes that are still in different components
+    most central one under each of its keys; then only classes that are still in different components
     meet, so a dense group of near-copies is never paired out.
     """
     docs = only(docs, "doc_id", "text")
@@ -160,26 +160,35 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         .select(*same, "first.*")
     )
     classes = stored(classes, "near-copy-classes")
-    heads = classes.select("doc_id", "bits").dropDuplicates(["doc_id"])
+    # Two different sets of fewer shingles cannot be similar enough, whatever they share.
+    heads = classes.where(F.col("n_shingles") * (100 - percent) >= percent).select("doc_id", "bits", F.col("n_shingles").alias("n")).dropDuplicates(["doc_id"])
     entries = signed_sets.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key")).join(heads.select("doc_id"), "doc_id", "left_semi")
-    shared = entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    entries = stored(entries.join(shared.select("key", "head"), "key").join(heads, "doc_id"), "near-copy-index")
-
-    def close(x, y):
-        return sum(F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(BITS // 64)) <= bit_distance
-
-    pivots = entries.where("doc_id > head").select("doc_id", "bits", "head").distinct()
-    first = heads.select(F.col("doc_id").alias("head"), F.col("bits").alias("head_bits"))
-    pivots = pivots.join(first, (pivots["head"] == first["head"]) & close("bits", "head_bits")).select(first["head"].alias("a"), F.col("doc_id").alias("b"))
+    shared = entries.groupBy("key").agg(F.count("*").alias("documents")).where("documents > 1")
+    entries = stored(entries.join(shared, "key"), "near-copy-entries")
+    # The text that others were changed from shares the most keys, and most links lead to it.
+    weights = entries.groupBy("doc_id").agg(F.sum("documents").alias("weight"))
+    entries = stored(entries.join(weights, "doc_id").join(heads, "doc_id"), "near-copy-index")
+    centre = F.max(F.struct("weight", (-F.col("doc_id")).alias("minus"))).alias("centre")
+    centres = entries.groupBy("key").agg(centre).select("key", (-F.col("centre.minus")).alias("head"))
+
+    def close(x, y, n, m):
+        # Different sets differ in at least as many shingles as their sizes do, and in two if the sizes are equal.
+        apart = F.when(F.col(n) == F.col(m), 2).otherwise(F.abs(F.col(n) - F.col(m)))
+        possible = apart * (100 + percent) <= (100 - percent) * (F.col(n) + F.col(m))
+        return possible & (sum(F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(BITS // 64)) <= bit_distance)
+
+    pivots = entries.join(centres, "key").where("doc_id <> head").select("doc_id", "bits", "n", "head").distinct()
+    first = heads.select(F.col("doc_id").alias("head"), F.col("bits").alias("head_bits"), F.col("n").alias("head_n"))
+    pivots = pivots.join(first, (pivots["head"] == first["head"]) & close("bits", "head_bits", "n", "head_n")).select(first["head"].alias("a"), F.col("doc_id").alias("b"))
     links = stored(_confirmed(pivots, docs, percent), "near-copy-links")
     joined = connected_components(links)
 
-    entries = entries.select("key", "doc_id", "bits").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    entries = entries.select("key", "doc_id", "bits", "n").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     entries = entries.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     mixed = entries.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
     entries = stored(entries.join(mixed.select("key"), "key", "left_semi"), "near-copy-open")
-    left, right = (entries.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "bits", "component_id"))) for s in "ab")
-    apart = left.join(right, (left["key"] == right["key"]) & (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_id_a") != F.col("component_id_b")) & close("bits_a", "bits_b"))
+    left, right = (entries.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "bits", "n", "component_id"))) for s in "ab")
+    apart = left.join(right, (left["key"] == right["key"]) & (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_id_a") != F.col("component_id_b")) & close("bits_a", "bits_b", "n_a", "n_b"))
     more = _confirmed(apart.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), docs, percent)
     components = connected_components(links.union(more)).withColumnRenamed("node", "class_id")
 
