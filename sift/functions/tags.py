@@ -69,6 +69,17 @@ def tag_list_ok(text) -> Column:
     return text.isNull() | F.coalesce(text.rlike(LIST_TEXT_PATTERN), F.lit(False))
 
 
+def is_one_document(text) -> Column:
+    """True when the text is one whole JSON document, with nothing but white space around it.
+
+    The parser stops after the first value, so the text is read as an array's first element: a
+    closing element put behind it is only reached if nothing else follows the value.
+    """
+    end = "end of this reply"
+    inside = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{end}"]')))
+    return F.coalesce(F.try_variant_get(inside, "$[1]", "string") == end, F.lit(False))
+
+
 def reply_status(status, reply) -> Column:
     """Outcome of one stored model reply: call_failed, bad_json, bad_shape or ok."""
     status, reply = _col(status), _col(reply)
@@ -82,7 +93,7 @@ def reply_status(status, reply) -> Column:
     )
     return (
         F.when((status != "ok") | status.isNull() | reply.isNull(), "call_failed")
-        .when(doc.isNull(), "bad_json")
+        .when(doc.isNull() | ~is_one_document(reply), "bad_json")
         .when(~is_object | ~tags_ok, "bad_shape")
         .otherwise("ok")
     )

@@ -366,7 +366,7 @@ def box_stats(df: DataFrame, cols, group: str) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts per class and column."""
     long, stats = _box_fences(df, cols, group)
     v = F.col("value")
-    tails = long.join(stats.select(group, "column_name", "fence_lo", "fence_hi"), [group, "column_name"]).groupBy(
+    tails = long.join(F.broadcast(stats.select(group, "column_name", "fence_lo", "fence_hi")), [group, "column_name"]).groupBy(
         group, "column_name"
     ).agg(
         F.min(F.when(v >= F.col("fence_lo"), v)).alias("whisker_lo"),
@@ -382,7 +382,7 @@ def box_outliers(df: DataFrame, cols, group: str) -> DataFrame:
     """Each distinct value outside the whiskers, with how many rows hold it, per class and column."""
     long, stats = _box_fences(df, cols, group)
     v = F.col("value")
-    out = long.join(stats.select(group, "column_name", "fence_lo", "fence_hi"), [group, "column_name"]).filter(
+    out = long.join(F.broadcast(stats.select(group, "column_name", "fence_lo", "fence_hi")), [group, "column_name"]).filter(
         (v < F.col("fence_lo")) | (v > F.col("fence_hi"))
     )
     return out.groupBy(group, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))

@@ -108,25 +108,52 @@ def decode_angles(encoded: DataFrame) -> DataFrame:
     return encoded.selectExpr("pose_id", f"{decode_sql('encoded')} AS joints")
 
 
-def principal_components(poses: DataFrame, k: int = 2) -> DataFrame:
-    """Per arm: the mean vector and the top-``k`` unit eigenvectors of the sample covariance.
-
-    The covariance (dims x dims per arm) is aggregated on the cluster; only that small matrix is
-    decomposed on the driver. Each component is signed so its largest-magnitude entry is positive.
-    """
+def _covariances(poses: DataFrame) -> list[tuple[str, int, list[float], np.ndarray]]:
+    """(arm, poses, mean, sample covariance) per arm, aggregated on the cluster; dims x dims values each."""
     pairs = [(i, j) for i in range(MAX_DIMS) for j in range(i, MAX_DIMS)]
     aggs = [f"avg(try_element_at(v, {i + 1})) AS m{i}" for i in range(MAX_DIMS)]
     aggs += [
         f"covar_samp(try_element_at(v, {i + 1}), try_element_at(v, {j + 1})) AS c{i}_{j}" for i, j in pairs
     ]
-    rows = poses.groupBy("arm").agg(*[F.expr(a) for a in aggs]).collect()
     out = []
-    for r in rows:
+    for r in poses.groupBy("arm").agg(F.count(F.lit(1)).alias("n"), *[F.expr(a) for a in aggs]).collect():
         d = ARM_DIMS[r["arm"]]
         cov = np.zeros((d, d))
         for i in range(d):
             for j in range(i, d):
                 cov[i, j] = cov[j, i] = r[f"c{i}_{j}"] or 0.0
+        out.append((r["arm"], r["n"], [float(r[f"m{i}"]) for i in range(d)], cov))
+    return out
+
+
+def explained_variance(poses: DataFrame) -> DataFrame:
+    """Variance along each principal component of an arm, largest first, with its share and the running share.
+
+    Arms with fewer than two poses are left out. A variance below 1e-9 of the total is rounding and
+    given as 0; without any variance the shares are NULL.
+    """
+    out = []
+    for arm, n, _, cov in _covariances(poses):
+        if n < 2:
+            continue
+        values = np.sort(np.linalg.eigvalsh(cov))[::-1]
+        values = np.where(values < 1e-9 * values.sum(), 0.0, values)
+        total, so_far = float(values.sum()), 0.0
+        for i, value in enumerate(map(float, values)):
+            so_far += value
+            out.append((arm, i + 1, value, value / total if total > 0 else None, so_far / total if total > 0 else None))
+    return poses.sparkSession.createDataFrame(out, "arm string, component int, variance double, share double, cumulative_share double")
+
+
+def principal_components(poses: DataFrame, k: int = 2) -> DataFrame:
+    """Per arm: the mean vector and the top-``k`` unit eigenvectors of the sample covariance.
+
+    Only the small covariance matrices are decomposed on the driver. Each component is signed so its
+    largest-magnitude entry is positive.
+    """
+    out = []
+    for arm, _, mean, cov in _covariances(poses):
+        d = len(mean)
         vals, vecs = np.linalg.eigh(cov)
         order = np.argsort(-vals, kind="stable")[:k]
         comps = []
@@ -134,7 +161,7 @@ def principal_components(poses: DataFrame, k: int = 2) -> DataFrame:
             c = vecs[:, idx]
             lead = int(np.argmax(np.abs(c) - 1e-12 * np.arange(d)))
             comps.append([float(x) for x in (c if c[lead] > 0 else -c)])
-        out.append((r["arm"], [float(r[f"m{i}"]) for i in range(d)], comps))
+        out.append((arm, mean, comps))
     schema = "arm string, mean array<double>, components array<array<double>>"
     return poses.sparkSession.createDataFrame(out, schema)
 
@@ -150,12 +177,12 @@ def pca(poses: DataFrame, k: int = 2) -> DataFrame:
     )
 
 
-def _assign_sql(k: int) -> str:
+def _assign_sql() -> str:
     dist = distance_sql("v", "centres[i]")
-    return f"array_min(transform(sequence(0, {k - 1}), i -> struct({dist} AS d, i AS i))).i"
+    return f"array_min(transform(sequence(0, size(centres) - 1), i -> struct({dist} AS d, i AS i))).i"
 
 
-def kmeans(poses: DataFrame, k: int = 12, seed: int = 1, max_settle: int = 50) -> DataFrame:
+def kmeans(poses: DataFrame, k: int = 12, seed: int = 1) -> DataFrame:
     """Per arm k-means (MLlib, k-means|| start) followed by Lloyd steps until assignments settle.
 
     The result is a settled clustering: each centre is the mean of its members and each pose's
@@ -172,8 +199,8 @@ def kmeans(poses: DataFrame, k: int = 12, seed: int = 1, max_settle: int = 50) -
         model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6).fit(data)
         centres.append((arm, [[float(x) for x in c] for c in model.clusterCenters()]))
     table = spark.createDataFrame(centres, "arm string, centres array<array<double>>")
-    for _ in range(max_settle):
-        assigned = poses.join(F.broadcast(table), "arm").withColumn("cluster", F.expr(_assign_sql(k)))
+    while True:
+        assigned = poses.join(F.broadcast(table), "arm").withColumn("cluster", F.expr(_assign_sql()))
         means = {(r["arm"], r["cluster"]): r["centre"] for r in _per_arm_cluster_means(assigned).collect()}
         changed = False
         updated = []
@@ -188,7 +215,7 @@ def kmeans(poses: DataFrame, k: int = 12, seed: int = 1, max_settle: int = 50) -
         table = spark.createDataFrame(centres, "arm string, centres array<array<double>>")
         if not changed:
             break
-    final = poses.join(F.broadcast(table), "arm").withColumn("cluster", F.expr(_assign_sql(k)))
+    final = poses.join(F.broadcast(table), "arm").withColumn("cluster", F.expr(_assign_sql()))
     return final.selectExpr("pose_id", "arm", "CAST(cluster AS INT) AS cluster", "centres[cluster] AS centre")
 
 
@@ -202,6 +229,8 @@ def _per_arm_cluster_means(assigned: DataFrame) -> DataFrame:
 # Neighbour search -------------------------------------------------------------------------
 
 PROJECTED_DIMS = 3
+#: How much farther than the proven distance an approximate neighbour may be.
+APPROXIMATE_SLACK = 1.4
 
 
 def _offsets(dims: int) -> str:
@@ -296,19 +325,20 @@ def rotate_to_axes(points: DataFrame, block) -> DataFrame:
     ).drop("_mean", "_axes")
 
 
-def _grid_search(queries: DataFrame, base: DataFrame, block, sizes, prove: bool = True):
-    """Searches ``queries`` against ``base`` level by level; returns (settled parts, pending)."""
+def _grid_search(queries: DataFrame, base: DataFrame, block, sizes, slack: float = 1.0):
+    """Searches ``queries`` against ``base`` level by level, until a point's best candidate is at most
+    ``slack`` times as far as the nearest place not searched. Returns the settled parts."""
     found, pending = [], queries
     for level, size in enumerate(sizes):
         last = level == len(sizes) - 1
         best = _best(candidate_pairs(pending, base, size, block), block)
-        settled = best if (last or not prove) else best.filter(F.col("distance") <= F.col("margin"))
+        settled = best if last else best.filter(F.col("distance") <= slack * F.col("margin"))
         settled = _checkpoint(settled.drop("margin"))
         found.append(settled)
         pending = _checkpoint(pending.join(settled.select(*block, "id"), [*block, "id"], "left_anti"))
         if pending.isEmpty():
             break
-    return found, pending
+    return found
 
 
 def _max_cell_load(reps: DataFrame, block, size: float) -> int:
@@ -353,7 +383,6 @@ def nearest_neighbors(
     start: float | None = None,
     growth: float = 4.0,
     exact: bool = True,
-    approx_cell: float = 8.0,
     cell_cap: int = 4096,
 ) -> DataFrame:
     """For each point ``(id, *block, v)``, its nearest other point of the same block.
@@ -364,8 +393,9 @@ def nearest_neighbors(
     cells grow by ``growth`` per level, starting from the data's typical spacing (refined until no
     cell holds more than ``cell_cap`` points) unless ``start`` is given. A point whose best
     candidate is within the cell size is settled, since anything outside the adjacent cells is
-    farther than one cell; the last level spans the data, so the search is exact. With ``exact=False`` one level of ``approx_cell`` is searched and its
-    best candidate accepted; only points with no candidate go on to the exact search.
+    farther than one cell; the last level spans the data, so the search is exact. With ``exact=False`` a candidate somewhat
+    farther than that is accepted too: cells only span three coordinates, and a nearer point
+    outside them must differ in these alone by almost its whole distance, which is rare.
     """
     block = list(block)
     groups = points.groupBy(*block, "v").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("cnt"))
@@ -380,12 +410,7 @@ def nearest_neighbors(
     singles = base.filter(F.col("cnt") == 1).drop("cnt")
     reps = base.drop("cnt")
     sizes = _level_sizes(reps, block, start, growth, cell_cap)
-    if exact:
-        found, _ = _grid_search(singles, reps, block, sizes)
-    else:
-        found, rest = _grid_search(singles, reps, block, [approx_cell], prove=False)
-        if not rest.isEmpty():
-            found += _grid_search(rest, reps, block, sizes)[0]
+    found = _grid_search(singles, reps, block, sizes, slack=1.0 if exact else APPROXIMATE_SLACK)
     out = to_rep.unionByName(second)
     for f in found:
         out = out.unionByName(f)
@@ -460,17 +485,20 @@ def refine_pairs(points: DataFrame, radius: float = 10.0, rounds: int = 5, block
 
 
 def regression_metrics(df: DataFrame, y: str, y_hat: str, n_features: int = 1, by=()) -> DataFrame:
-    """MAE, MSE, RMSE, R², adjusted R² and error deviation over rows with both values present."""
+    """MAE, MSE, RMSE, R², adjusted R² and error deviation over rows with both values present.
+
+    A group without such a row is kept, with n = 0 and NULL metrics.
+    """
     by = list(by)
-    ok = df.filter(f"{y} IS NOT NULL AND {y_hat} IS NOT NULL AND NOT isnan({y}) AND NOT isnan({y_hat})")
-    e = f"({y_hat} - {y})"
-    stats = ok.groupBy(*by).agg(
-        F.expr("count(1)").alias("n"),
-        F.expr(f"avg(abs({e}))").alias("mae"),
-        F.expr(f"avg({e} * {e})").alias("mse"),
-        F.expr(f"sum({e} * {e})").alias("sse"),
-        F.expr(f"var_pop({y}) * count(1)").alias("sst"),
-        F.expr(f"stddev_samp({e})").alias("error_std"),
+    ok = f"{y} IS NOT NULL AND {y_hat} IS NOT NULL AND NOT isnan({y}) AND NOT isnan({y_hat})"
+    rows = df.select(*by, F.expr(f"CASE WHEN {ok} THEN {y} END AS truth"), F.expr(f"CASE WHEN {ok} THEN {y_hat} - {y} END AS e"))
+    stats = rows.groupBy(*by).agg(
+        F.expr("count(e)").alias("n"),
+        F.expr("avg(abs(e))").alias("mae"),
+        F.expr("avg(e * e)").alias("mse"),
+        F.expr("sum(e * e)").alias("sse"),
+        F.expr("var_pop(truth) * count(e)").alias("sst"),
+        F.expr("stddev_samp(e)").alias("error_std"),
     )
     p = int(n_features)
     return stats.selectExpr(

@@ -149,6 +149,10 @@ def predictions(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "pose_predictions")
 
 
+def explained_variance_job(spark, tables_dir):
+    return vx.explained_variance(poses(spark, tables_dir))
+
+
 def regression_metrics_job(spark, tables_dir):
     return vx.regression_metrics(predictions(spark, tables_dir), "y", "y_hat", REACH_FEATURES, by=["model"])
 
@@ -165,13 +169,14 @@ def distance_error_job(spark, tables_dir):
 
 # Reference SQL (DuckDB) for the tests.
 _METRICS = """
-  count(*) AS n, avg(abs(y_hat - y)) AS mae, avg((y_hat - y) ^ 2) AS mse, sqrt(avg((y_hat - y) ^ 2)) AS rmse,
-  CASE WHEN var_pop(y) * count(*) > 0 THEN 1 - sum((y_hat - y) ^ 2) / (var_pop(y) * count(*)) END AS r2,
-  CASE WHEN var_pop(y) * count(*) > 0 AND count(*) > 2
-       THEN 1 - (sum((y_hat - y) ^ 2) / (var_pop(y) * count(*))) * (count(*) - 1) / (count(*) - 2) END AS adj_r2,
-  stddev_samp(y_hat - y) AS error_std
-FROM pose_predictions
-WHERE y IS NOT NULL AND y_hat IS NOT NULL AND NOT isnan(y) AND NOT isnan(y_hat)
+  count(e) AS n, avg(abs(e)) AS mae, avg(e ^ 2) AS mse, sqrt(avg(e ^ 2)) AS rmse,
+  CASE WHEN var_pop(truth) * count(e) > 0 THEN 1 - sum(e ^ 2) / (var_pop(truth) * count(e)) END AS r2,
+  CASE WHEN var_pop(truth) * count(e) > 0 AND count(e) > 2
+       THEN 1 - (sum(e ^ 2) / (var_pop(truth) * count(e))) * (count(e) - 1) / (count(e) - 2) END AS adj_r2,
+  stddev_samp(e) AS error_std
+FROM (
+  SELECT *, CASE WHEN ok THEN y END AS truth, CASE WHEN ok THEN y_hat - y END AS e
+  FROM (SELECT *, y IS NOT NULL AND y_hat IS NOT NULL AND NOT isnan(y) AND NOT isnan(y_hat) AS ok FROM pose_predictions))
 """
 REGRESSION_METRICS_SQL = "SELECT model," + _METRICS + "GROUP BY model"
 REGRESSION_METRICS_BY_PATH_SQL = "SELECT model, path_id," + _METRICS + "GROUP BY model, path_id"

@@ -168,3 +168,11 @@ def test_tagging_run_updates_only_backlog(spark, tables, scratch):
     exported = read_tagged_csv(spark, csv_path).collect()
     assert {int(r["id"]) for r in exported} == backlog
     assert all(r["tags"] == "" or r["tags"].startswith("[") for r in exported)
+
+
+def test_reply_must_be_one_json_document(spark):
+    # Replies made up for the test.
+    good = '{"tags": ["#a"]}'
+    rows = [(good, "ok"), (good + " \n\t", "ok"), (good + " and some prose", "bad_json"), (good + good, "bad_json"), (f"{good}, {good}", "bad_json"), (good + "] x", "bad_json"), (f"```json\n{good}\n```", "bad_json"), ("", "bad_json"), ("[1]", "bad_shape")]
+    df = spark.createDataFrame(rows, "reply string, want string").withColumn("status", F.lit("ok"))
+    assert [(r.got, r.reply) for r in df.withColumn("got", tagfn.reply_status("status", "reply")).collect() if r.got != r.want] == []

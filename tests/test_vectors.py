@@ -58,6 +58,35 @@ def test_approximate_neighbors_cover_every_point(spark, clumpy):
     assert all(got[i] >= want[i][0] - 1e-9 for i in want)
 
 
+@pytest.mark.parametrize("name", ["tables", "odd_tables"])
+def test_approximate_neighbors_are_mostly_the_nearest(spark, name, request):
+    folder = request.getfixturevalue(name)
+    near = {r["pose_id"]: r["distance"] for r in ps.nearest_pairs_job(spark, folder).filter("arm = 'chain7'").collect()}
+    got = {r["pose_id"]: r["distance"] for r in ps.approx_nearest_pairs_job(spark, folder).collect()}
+    assert set(got) == set(near) and all(got[i] >= near[i] - 1e-9 for i in near)
+    assert sum(got[i] <= near[i] + 1e-9 for i in near) >= 0.9 * len(near)
+
+
+def test_fewer_distinct_vectors_than_clusters(spark):
+    rows = [(i, "planar2", [float(i % 5), 0.0]) for i in range(30)]
+    poses = spark.createDataFrame(rows, "pose_id bigint, arm string, v array<double>")
+    assert vx.kmeans(poses, k=12).select("pose_id").distinct().count() == 30
+
+
+def test_explained_variance_shares(spark):
+    rows = [("planar2", v) for v in ([0.0, 0.0], [2.0, 0.0], [0.0, 1.0], [2.0, 1.0])] + [("chain7", [1.0] * 7)] * 2
+    got = vx.explained_variance(spark.createDataFrame(rows, "arm string, v array<double>")).orderBy("arm", "component").collect()
+    assert [(r["share"], r["variance"]) for r in got[:7]] == [(None, 0.0)] * 7
+    assert [r["share"] for r in got[7:]] == pytest.approx([0.8, 0.2]) and got[8]["cumulative_share"] == pytest.approx(1.0)
+
+
+def test_group_without_usable_rows_keeps_its_place(spark):
+    rows = [("a", 1.0, 2.0), ("a", 3.0, 3.0), ("b", 1.0, None), ("b", 1.0, float("nan"))]
+    got = {r["model"]: r for r in vx.regression_metrics(spark.createDataFrame(rows, "model string, y double, y_hat double"), "y", "y_hat", by=["model"]).collect()}
+    assert (got["a"]["n"], got["a"]["mae"]) == (2, 0.5)
+    assert got["b"]["n"] == 0 and all(got["b"][c] is None for c in ("mae", "mse", "rmse", "r2", "adj_r2", "error_std"))
+
+
 def test_single_point_block_has_no_neighbour(spark):
     rows = [(1, "planar2", [0.0, 0.0]), (2, "chain7", [0.0] * 7)]
     assert vx.nearest_neighbors(_points(spark, rows)).count() == 0
