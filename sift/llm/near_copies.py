@@ -12,18 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sift.llm.common import only, stored
-from sift.llm.components import connected_components
+from sift.llm.components import connected_components, roots
 from sift.llm.hashing import mix, signed, word_blocks
 
 SHINGLE_WORDS = 5
 #: Positions of a signature. Each holds 8 bits of the smallest of all shingle hashes under its own hash function.
 POSITIONS = 64
-#: Further hash functions give one bit each; these bits tell apart candidates that share an index key by chance.
-BITS = 256
 #: Standard deviations that a signature distance may lie above its expected value before a pair is passed over.
 MARGIN = 4.0
+#: Documents and shingles that one side of a comparison task holds, about; a longer document is a task of its own.
+TASK_DOCUMENTS, TASK_SHINGLES = 500, 200_000
+#: Different shingles that are compared at once within a task.
+COLUMNS = 4096
 
-_factors = np.random.default_rng(11).integers(1, 2**63, BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_factors = np.random.default_rng(11).integers(1, 2**63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -45,13 +47,10 @@ def shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.
         yield block.rows[0], np.searchsorted(owner, np.arange(len(counts) + 1)), values
 
 
-def allowed_distance(similarity: float) -> tuple[int, int]:
-    """Positions and bits in which the signatures of two texts of this similarity may differ."""
-
-    def most(n: int, p: float) -> int:
-        return math.ceil(n * p + MARGIN * math.sqrt(n * p * (1 - p)))
-
-    return most(POSITIONS, 1 - similarity), most(BITS, (1 - similarity) / 2)
+def allowed_distance(similarity: float) -> int:
+    """Positions in which the signatures of two texts of this similarity may differ."""
+    p = 1 - similarity
+    return math.ceil(POSITIONS * p + MARGIN * math.sqrt(POSITIONS * p * (1 - p)))
 
 
 def index_keys(signatures: np.ndarray, distance: int) -> np.ndarray:
@@ -72,7 +71,7 @@ def index_keys(signatures: np.ndarray, distance: int) -> np.ndarray:
 
 
 def _signed_sets(distance: int):
-    """Per document: size and hash of its shingle set, signature bits and index keys."""
+    """Per document: size and hash of its shingle set, and its index keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,16 +80,12 @@ def _signed_sets(distance: int):
                 some = np.flatnonzero(size)
                 at = first[:-1][some]
                 set_hash = np.zeros(len(size), np.uint64)
-                bits = np.zeros((len(size), BITS // 64), np.uint64)
                 signatures = np.zeros((len(some), POSITIONS), np.uint64)
                 if len(some):
                     set_hash[some] = np.add.reduceat(mix(values), at)
                     for i, factor in enumerate(_factors):
                         least = np.minimum.reduceat((values * factor) ^ (values >> np.uint64(32)), at)
-                        least = mix(least)
-                        bits[some, i // 64] |= (least >> np.uint64(63)) << np.uint64(i % 64)
-                        if i < POSITIONS:
-                            signatures[:, i] = least & np.uint64(255)
+                        signatures[:, i] = mix(least) & np.uint64(255)
                 keys = index_keys(signatures, distance)
                 offsets = np.zeros(len(size) + 1, np.int32)
                 np.cumsum(np.where(size > 0, keys.shape[1], 0), out=offsets[1:])
@@ -99,35 +94,66 @@ def _signed_sets(distance: int):
                         batch.column("doc_id").slice(row, len(size)),
                         pa.array(size.astype(np.int64)),
                         pa.array(signed(set_hash)),
-                        pa.FixedSizeListArray.from_arrays(pa.array(signed(bits.ravel())), BITS // 64).cast(pa.list_(pa.int64())),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(signed(keys.ravel()))),
                     ],
-                    names=["doc_id", "n_shingles", "set_hash", "bits", "keys"],
+                    names=["doc_id", "n_shingles", "set_hash", "keys"],
                 )
 
     return run
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, first, values in shingles(batch.column("text"), SHINGLE_WORDS):
-            sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(signed(values)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(first) - 1), sets], names=["doc_id", "shingles"])
+def _similar(percent: int):
+    """Links (a, b) between the asking and the other documents of one task, by their full shingle sets."""
+
+    def run(task: pa.Table) -> pa.Table:
+        owner, values = [], []
+        for row, first, found in shingles(task.column("text").combine_chunks(), SHINGLE_WORDS):
+            owner.append(np.repeat(np.arange(row, row + len(first) - 1), np.diff(first)))
+            values.append(found)
+        owner, values = np.concatenate(owner), np.concatenate(values)
+        order = np.argsort(values, kind="stable")
+        owner, values = owner[order], values[order]
+        column = np.cumsum(np.diff(values, prepend=values[:1]) != 0)
+        size = np.bincount(owner, minlength=len(task))
+        asks = task.column("asks").to_numpy()
+        x, y = np.flatnonzero(asks), np.flatnonzero(~asks)
+        common = np.zeros((len(x), len(y)), np.int64)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            low, high = np.searchsorted(column, [start, start + COLUMNS])
+            held = np.zeros((len(task), COLUMNS), np.float32)
+            held[owner[low:high], column[low:high] - start] = 1
+            common += (held[x] @ held[y].T).astype(np.int64)
+        i, j = np.nonzero(100 * common >= percent * (size[x][:, None] + size[y][None, :] - common))
+        ids = task.column("doc_id").to_numpy()
+        # A tree over each linked group says as much as all its links.
+        top = roots(ids[x[i]].tolist(), ids[y[j]].tolist())
+        links = [(a, b) for a, b in top.items() if a != b]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
+    return run
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = stored(pairs.distinct(), "near-copy-pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>")
-    sets = stored(sets.dropDuplicates(["doc_id"]), "near-copy-sets")
-    common = F.size(F.array_intersect("x", "y"))
-    return (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-        .where(100 * common >= percent * (F.size("x") + F.size("y") - common))
-        .select("a", "b")
+
+def _links(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents that ask and all others of the same group.
+
+    ``members`` has head (the group), doc_id, n (shingles) and asks. Each group is dealt over tasks of
+    bounded size, one for each block of asking documents and block of members.
+    """
+
+    def blocks(n, one):
+        return F.ceil(F.greatest(F.sum(n) / TASK_SHINGLES, F.sum(one) / TASK_DOCUMENTS)).cast("int")
+
+    asking = F.when(F.col("asks"), F.col("n")).otherwise(0), F.when(F.col("asks"), 1).otherwise(0)
+    sizes = members.groupBy("head").agg(blocks(*asking).alias("rows"), blocks(F.col("n"), F.lit(1)).alias("columns"))
+    dealt = members.join(sizes.where("rows > 0"), "head").withColumn("at", F.xxhash64("doc_id"))
+    questions = dealt.where("asks").select(
+        "head", "doc_id", "asks", F.pmod("at", "rows").cast("int").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column")
     )
+    answers = dealt.select(
+        "head", "doc_id", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), F.pmod("at", "columns").cast("int").alias("column")
+    )
+    tasks = docs.join(questions.union(answers), "doc_id").groupBy("head", "row", "column")
+    return tasks.applyInArrow(_similar(percent), "a bigint, b bigint")
 
 
 def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -143,53 +169,35 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     Rows that repeat a doc_id are one document each for the sizes, and share their component.
 
     Equal sets are one class before anything is joined, so thousands of exact copies cost as much
-    as one. Candidates share an index key of their signatures. First each class meets only the
-    most central one under each of its keys; then only classes that are still in different components
-    meet, so a dense group of near-copies is never paired out.
+    as one. Candidates share an index key of their signatures, and each key belongs to the group of
+    the most central document that has it. First every document is compared with the heads of its
+    groups alone. Then only those not yet linked to a head are compared with the rest of its group,
+    block by block on full sets, so candidate pairs are never rows of a join.
     """
     docs = only(docs, "doc_id", "text")
-    distance, bit_distance = allowed_distance(percent / 100)
-    signed_sets = docs.mapInArrow(
-        _signed_sets(distance), "doc_id bigint, n_shingles bigint, set_hash bigint, bits array<bigint>, keys array<bigint>"
-    )
-    signed_sets = stored(signed_sets, "near-copy-signatures")
+    keys = _signed_sets(allowed_distance(percent / 100))
+    signed_sets = stored(docs.mapInArrow(keys, "doc_id bigint, n_shingles bigint, set_hash bigint, keys array<bigint>"), "near-copy-signatures")
     same = ["n_shingles", "set_hash"]
-    classes = (
-        signed_sets.where("n_shingles > 0 and doc_id is not null")
-        .groupBy(*same).agg(F.min(F.struct("doc_id", "bits")).alias("first"))
-        .select(*same, "first.*")
-    )
+    classes = signed_sets.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("doc_id"))
     classes = stored(classes, "near-copy-classes")
     # Two different sets of fewer shingles cannot be similar enough, whatever they share.
-    heads = classes.where(F.col("n_shingles") * (100 - percent) >= percent).select("doc_id", "bits", F.col("n_shingles").alias("n")).dropDuplicates(["doc_id"])
-    entries = signed_sets.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key")).join(heads.select("doc_id"), "doc_id", "left_semi")
+    firsts = classes.where(F.col("n_shingles") * (100 - percent) >= percent).groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+    entries = signed_sets.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("documents")).where("documents > 1")
     entries = stored(entries.join(shared, "key"), "near-copy-entries")
     # The text that others were changed from shares the most keys, and most links lead to it.
     weights = entries.groupBy("doc_id").agg(F.sum("documents").alias("weight"))
-    entries = stored(entries.join(weights, "doc_id").join(heads, "doc_id"), "near-copy-index")
-    centre = F.max(F.struct("weight", (-F.col("doc_id")).alias("minus"))).alias("centre")
-    centres = entries.groupBy("key").agg(centre).select("key", (-F.col("centre.minus")).alias("head"))
-
-    def close(x, y, n, m):
-        # Different sets differ in at least as many shingles as their sizes do, and in two if the sizes are equal.
-        apart = F.when(F.col(n) == F.col(m), 2).otherwise(F.abs(F.col(n) - F.col(m)))
-        possible = apart * (100 + percent) <= (100 - percent) * (F.col(n) + F.col(m))
-        return possible & (sum(F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(BITS // 64)) <= bit_distance)
-
-    pivots = entries.join(centres, "key").where("doc_id <> head").select("doc_id", "bits", "n", "head").distinct()
-    first = heads.select(F.col("doc_id").alias("head"), F.col("bits").alias("head_bits"), F.col("n").alias("head_n"))
-    pivots = pivots.join(first, (pivots["head"] == first["head"]) & close("bits", "head_bits", "n", "head_n")).select(first["head"].alias("a"), F.col("doc_id").alias("b"))
-    links = stored(_confirmed(pivots, docs, percent), "near-copy-links")
-    joined = connected_components(links)
+    central = F.max(F.struct("weight", (-F.col("doc_id")).alias("minus")))
+    heads = entries.select("key", "doc_id").join(weights, "doc_id").groupBy("key").agg((-central["minus"]).alias("head"))
+    members = entries.select("key", "doc_id").join(heads, "key").select("head", "doc_id").distinct().join(firsts, "doc_id")
+    members = stored(members, "near-copy-groups")
 
-    entries = entries.select("key", "doc_id", "bits", "n").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    entries = entries.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    mixed = entries.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    entries = stored(entries.join(mixed.select("key"), "key", "left_semi"), "near-copy-open")
-    left, right = (entries.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "bits", "n", "component_id"))) for s in "ab")
-    apart = left.join(right, (left["key"] == right["key"]) & (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_id_a") != F.col("component_id_b")) & close("bits_a", "bits_b", "n_a", "n_b"))
-    more = _confirmed(apart.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), docs, percent)
+    links = stored(_links(members.withColumn("asks", F.col("doc_id") == F.col("head")), docs, percent), "near-copy-links")
+    joined = connected_components(links)
+    of_head = joined.select(F.col("node").alias("head"), F.col("component_id").alias("head_component"))
+    members = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(of_head, "head", "left")
+    apart = F.coalesce("component_id", "doc_id") != F.coalesce("head_component", "head")
+    more = _links(members.select("head", "doc_id", "n", apart.alias("asks")), docs, percent)
     components = connected_components(links.union(more)).withColumnRenamed("node", "class_id")
 
     found = (
