@@ -16,7 +16,7 @@ from sift.llm.components import connected_components, roots
 from sift.llm.hashing import mix, signed, word_blocks
 
 SHINGLE_WORDS = 5
-#: Positions of a signature. Each holds 8 bits of the smallest of all shingle hashes under its own hash function.
+#: Positions of a signature. Each holds 16 bits of the smallest of all shingle hashes under its own hash function.
 POSITIONS = 64
 #: Standard deviations that a signature distance may lie above its expected value before a pair is passed over.
 MARGIN = 4.0
@@ -66,7 +66,8 @@ def index_keys(signatures: np.ndarray, distance: int) -> np.ndarray:
             key = np.full(len(signatures), i * POSITIONS + j + 1, np.uint64)
             for position in kept:
                 key = mix(key * np.uint64(0x9E3779B97F4A7C15) + signatures[:, position])
-            keys.append(key)
+            # 48 bits tell keys apart well enough, and take less room in every shuffle.
+            keys.append(key >> np.uint64(16))
     return np.stack(keys, axis=1) if keys else np.zeros((len(signatures), 0), np.uint64)
 
 
@@ -85,7 +86,7 @@ def _signed_sets(distance: int):
                     set_hash[some] = np.add.reduceat(mix(values), at)
                     for i, factor in enumerate(_factors):
                         least = np.minimum.reduceat((values * factor) ^ (values >> np.uint64(32)), at)
-                        signatures[:, i] = mix(least) & np.uint64(255)
+                        signatures[:, i] = mix(least) & np.uint64(0xFFFF)
                 keys = index_keys(signatures, distance)
                 offsets = np.zeros(len(size) + 1, np.int32)
                 np.cumsum(np.where(size > 0, keys.shape[1], 0), out=offsets[1:])
