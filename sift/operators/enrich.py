@@ -40,6 +40,12 @@ TAG_INSTRUCTIONS = (
     "such as $5K are not tickers. Add plain names of projects, products or people the post is about. "
     "Prefer tags from the existing list when they fit, never use a banned tag, and give at most 17."
 )
+#: Worked examples that every tag request shows the model: post text and expected tags.
+TAG_EXAMPLES = (
+    ("Harbor nodes are back after the 3.2 patch, thanks @ferrywatch #uptime", ["#uptime", "@ferrywatch", "harbor"]),
+    ("Moved $5K from $kelp into savings today", ["$kelp", "savings"]),
+    ("good morning everyone, coffee first", ["coffee"]),
+)
 SUMMARY_INSTRUCTIONS = (
     "You read recent posts that share one tag and write a short neutral summary (two or three "
     "sentences) of what they are about. Do not invent facts that the posts do not contain."
@@ -75,8 +81,13 @@ def tag_messages(content: str, existing=(), banned=()) -> list[dict]:
         context += "Existing tags: " + ", ".join(existing) + "\n"
     if banned:
         context += "Banned tags: " + ", ".join(banned) + "\n"
+    examples = []
+    for text, tags in TAG_EXAMPLES:
+        examples.append({"role": "user", "content": f"Post:\n{text}"})
+        examples.append({"role": "assistant", "content": json.dumps({"tags": tags})})
     return [
         {"role": "system", "content": TAG_INSTRUCTIONS},
+        *examples,
         {"role": "user", "content": f"{context}Post:\n{content}"},
     ]
 

@@ -149,10 +149,10 @@ def niche_tag_digest(
     chosen = _top_k(per_tag.filter(F.col("users").between(lo, hi)), k).select("tag")
     # The chosen set has at most k rows, so broadcasting it is bounded by the parameter.
     carrying = rows.filter(F.col("tag").isNotNull()).join(F.broadcast(chosen), "tag", "left_semi")
-    newest = Window.partitionBy("tag", "content").orderBy(
-        F.col("created_at").desc(), F.col("author").asc_nulls_last(), F.col("id").asc()
-    )
-    kept = carrying.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") == 1)
+    # Copies of one post reduce before the shuffle, so a text that thousands repeat stays cheap.
+    age = F.expr("TIMESTAMP_NTZ'2000-01-01 00:00:00' - created_at")
+    newest = F.min(F.struct(age.alias("age"), F.col("author").isNull().alias("unnamed"), "author", "id", "created_at"))
+    kept = carrying.groupBy("tag", "content").agg(newest.alias("p")).select("tag", "content", "p.author", "p.created_at")
     items = F.array_sort(F.collect_list(F.struct("content", "author", "created_at")))
     return (
         kept.groupBy("tag")
@@ -259,6 +259,11 @@ def latest_reply_tags(replies: DataFrame) -> DataFrame:
     )
 
 
+def replies_to(replies: DataFrame, posts: DataFrame) -> DataFrame:
+    """The replies about the given posts, so that no other reply needs parsing."""
+    return replies.join(posts.select(F.col("id").alias("post_id")), "post_id", "left_semi")
+
+
 def tag_backlog(backlog: DataFrame, latest: DataFrame) -> DataFrame:
     """The backlog with tags from each post's latest ok reply; posts without one keep NULL."""
     ok = latest.filter(F.col("status") == "ok").select(

@@ -532,10 +532,3 @@ def distance_error(df: DataFrame, expected: str, predicted: str, by=()) -> DataF
             F.sqrt(F.avg(F.col("err") * F.col("err"))).alias("rmse_error"),
         )
     )
-
-
-def score_with_pipeline(df: DataFrame, model_path: str) -> DataFrame:
-    """Loads a saved MLlib pipeline model and applies it to every row."""
-    from pyspark.ml import PipelineModel
-
-    return PipelineModel.load(model_path).transform(df)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sift.operators import networks as nets
 from sift.operators import vectors as vx
 from sift.session import work_dir
 from sift.sources import snapshots
@@ -167,6 +168,20 @@ def distance_error_job(spark, tables_dir):
     return vx.distance_error(predictions(spark, tables_dir), "expected", "predicted", by=["model"])
 
 
+def score_with_model_job(spark, tables_dir):
+    """Tool position of every stored pose, predicted by the first saved network that fits its arm."""
+    networks = nets.load_networks(read_table(spark, tables_dir, "saved_networks"))
+    return nets.score_poses(read_table(spark, tables_dir, "arm_poses"), networks)
+
+
+def compare_saved_networks_job(spark, tables_dir):
+    """Position errors of all saved networks; every single prediction is stored beside the run."""
+    table = read_table(spark, tables_dir, "saved_networks")
+    path = f"{work_dir(spark, 'network_predictions')}/predictions"
+    nets.predict_positions(read_table(spark, tables_dir, "arm_poses"), nets.load_networks(table)).write.parquet(path)
+    return nets.compare_networks(table, spark.read.parquet(path))
+
+
 # Reference SQL (DuckDB) for the tests.
 _METRICS = """
   count(e) AS n, avg(abs(e)) AS mae, avg(e ^ 2) AS mse, sqrt(avg(e ^ 2)) AS rmse,

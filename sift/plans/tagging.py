@@ -107,7 +107,7 @@ def run_tagging(
     posts by id (never inserting); strip handles from recent retweets; write the new snapshot.
     """
     backlog = tg.untagged_backlog(posts, n, with_rank=False).select(*tg.POST_COLUMNS)
-    tagged = tg.tag_backlog(backlog, tg.latest_reply_tags(replies))
+    tagged = tg.tag_backlog(backlog, tg.latest_reply_tags(tg.replies_to(replies, backlog)))
     batch_path = f"{out_dir}/batch"
     tagged.write.mode("errorifexists").parquet(batch_path)
     batch = spark.read.parquet(batch_path)

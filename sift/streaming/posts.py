@@ -51,7 +51,6 @@ def tag_stream(
     schema = spark.read.parquet(source_dir).schema
     if snapshots.latest_version(spark, table_root) is None:
         create_table(spark.createDataFrame([], schema).select(*tg.POST_COLUMNS), table_root)
-    latest = tg.latest_reply_tags(replies)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -60,7 +59,8 @@ def tag_stream(
             stored = snapshots.read_latest(spark, table_root)
             arrivals = batch.select(*tg.POST_COLUMNS).withColumn("_arrival", F.monotonically_increasing_id())
             merged = insert_if_absent(stored, arrivals, ["id"], "_arrival")
-            untagged = tg.tag_backlog(merged.filter(F.col("tags").isNull()).select("id", "tags"), latest)
+            waiting = merged.filter(F.col("tags").isNull()).select("id", "tags")
+            untagged = tg.tag_backlog(waiting, tg.latest_reply_tags(tg.replies_to(replies, waiting)))
             tagged = update_by_key(
                 merged, untagged.withColumn("_order", F.lit(0)), ["id"], ["tags"], "_order"
             )
