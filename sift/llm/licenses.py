@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -14,10 +15,12 @@ from sift.llm.common import annotated
 #: Phrases that are reported wherever their words stand, whatever else is found there.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Licence families: label, keyword that any mention holds, ways to write the name, versions in use.
+#: Licence families: label, keyword (words that any mention holds), ways to write the name, versions in use.
 FAMILIES = [
     ("apache", "apache", r"apache(?: software)?", ("1 0", "1 1", "2 0")),
-    ("mit", "mit", r"(?:mit|expat|x11)", ()),
+    ("mit", "mit", r"mit", ()),
+    ("mit", "expat", r"expat", ()),
+    ("mit", "x11", r"x11", ()),
     ("bsd", "bsd", r"(?:modified |simplified |new )?bsd", ("2 clause", "3 clause", "4 clause")),
     ("gpl", "gpl", r"(?:gnu )?gpl", ("1 0", "2 0", "3 0", "2", "3")),
     ("gpl", "general public", r"(?:gnu )?general public", ("1", "2", "3")),
@@ -76,7 +79,7 @@ SINGLE = [
 @dataclass(frozen=True)
 class Rule:
     label: str
-    keyword: bytes
+    keyword: frozenset[bytes]
     pattern: re.Pattern[bytes]
     confidence: float
 
@@ -87,7 +90,7 @@ def rules() -> tuple[Rule, ...]:
     found = []
 
     def add(label: str, keyword: str, pattern: str, confidence: float) -> None:
-        found.append(Rule(label, keyword.encode(), re.compile(b"(?<= )" + pattern.encode() + b"(?= )"), confidence))
+        found.append(Rule(label, frozenset(keyword.encode().split()), re.compile(b"(?<= )" + pattern.encode() + b"(?= )"), confidence))
 
     for pattern, confidence in STATEMENTS:
         for label, keyword, name, versions in FAMILIES:
@@ -101,6 +104,14 @@ def rules() -> tuple[Rule, ...]:
     return tuple(found)
 
 
+@cache
+def _rules_by_keyword() -> dict[frozenset[bytes], list[tuple[int, Rule]]]:
+    found: dict[frozenset[bytes], list[tuple[int, Rule]]] = {}
+    for place, rule in enumerate(rules()):
+        found.setdefault(rule.keyword, []).append((place, rule))
+    return found
+
+
 _fold = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
@@ -112,26 +123,21 @@ def normalised(text: str | None) -> bytes:
 def detections(words: bytes) -> list[tuple[int, int, str, float]]:
     """(start, end, label, confidence) in a normalised text, without those inside a detection of higher priority."""
     kept: list[tuple[int, int, str, float]] = []
-    present: dict[bytes, bool] = {}
-    for rule in rules():
-        if rule.keyword not in present:
-            present[rule.keyword] = rule.keyword in words
-        if present[rule.keyword]:
-            spans = [m.span() for m in rule.pattern.finditer(words)]
-            outer = sorted((a, b) for a, b, _, _ in kept)
-            ends = {}
-            reach = 0
-            for a, b in outer:  # furthest end of any kept detection that starts at or before a place
-                reach = max(reach, b)
-                ends[a] = reach
-            starts = list(ends)
-            at, furthest = 0, 0
-            for a, b in spans:
-                while at < len(starts) and starts[at] <= a:
-                    furthest = ends[starts[at]]
-                    at += 1
-                if b > furthest:
-                    kept.append((a, b, rule.label, rule.confidence))
+    present = set(words.split())
+    gated = [rule for keyword, of in _rules_by_keyword().items() if keyword <= present for rule in of]
+    for _, rule in sorted(gated, key=lambda x: x[0]):
+        ends, reach = {}, 0
+        for a, b, _, _ in sorted(kept):  # furthest end of any kept detection that starts at or before a place
+            reach = max(reach, b)
+            ends[a] = reach
+        starts = list(ends)
+        at, furthest = 0, 0
+        for a, b in [m.span() for m in rule.pattern.finditer(words)]:
+            while at < len(starts) and starts[at] <= a:
+                furthest = ends[starts[at]]
+                at += 1
+            if b > furthest:
+                kept.append((a, b, rule.label, rule.confidence))
     return sorted(kept)
 
 
@@ -156,16 +162,22 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         rows = []
         for text in batch.column("text"):
             words = normalised(text.as_py())
-            places = [(words.count(b" ", 0, m.start()) - 1, label) for pattern, phrase, label in base if phrase in words for m in pattern.finditer(words)]
+            # A word's number is that of the space before it, looked up so that a long text is counted once.
+            spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+
+            def word_at(place: int) -> int:
+                return int(np.searchsorted(spaces, place)) - 1
+
+            places = [(word_at(m.start()), label) for pattern, phrase, label in base if phrase in words for m in pattern.finditer(words)]
             found = detections(words)
             first, last = (min(places)[0], max(places)[0]) if places else (None, None)
             base_labels = {label for _, label in places}
             doubt = 1.0
             for confidence in {label: c for _, _, label, c in found}.values():
                 doubt *= 1 - confidence
-            spans = [{"label": label, "first_word": words.count(b" ", 0, a) - 1, "n_words": words.count(b" ", a, b) + 1, "confidence": c} for a, b, label, c in found]
+            spans = [{"label": label, "first_word": word_at(a), "n_words": word_at(b) - word_at(a) + 1, "confidence": c} for a, b, label, c in found]
             rows.append((
-                words.count(b" ") - 1, len(places), first, last, ",".join(sorted(base_labels)),
+                len(spaces) - 1, len(places), first, last, ",".join(sorted(base_labels)),
                 ",".join(sorted(base_labels | {x[2] for x in found})), 1 - doubt * (0.1 if places else 1.0), spans,
             ))
         kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), new]

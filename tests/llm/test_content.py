@@ -85,13 +85,14 @@ def test_main_text_of_odd_pages(spark):
 def test_licences(spark):
     rows = [
         (1, "Licensed under the Apache License, Version 2.0."), (2, "CC-BY text. All rights  reserved; cc by"), (3, "GNU General Public License v3"),
-        (4, None), (5, ""), (6, "accc by generally public"), (7, "Creative Commons Attribution-ShareAlike 4.0 International"),
+        (4, None), (5, ""), (6, "accc by generally public"), (8, "Expat license, " + "x " * 9 + "MIT License"), (7, "Creative Commons Attribution-ShareAlike 4.0 International"),
     ]
     got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert got[1].labels == "apache-2.0" and got[1].n_base == 0 and got[1].first_word is None
     assert (got[2].n_words, got[2].n_base, got[2].first_word, got[2].last_word, got[2].base_labels) == (8, 3, 0, 6, "cc-by,reserved")
     assert got[3].base_labels == "gpl" and "gpl-3" in got[3].labels
     assert got[7].labels == "cc-by-sa-4.0"  # the shorter licence name inside it is overruled
+    assert [(d.label, d.first_word, d.n_words) for d in got[8].detections] == [("mit", 0, 2), ("mit", 11, 2)]
     assert all(got[i].labels == "" and got[i].score == 0 for i in (4, 5, 6))
 
 
