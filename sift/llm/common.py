@@ -34,6 +34,19 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.size(F.array_remove(F.split(text, " "), "")), F.lit(0)).cast("bigint")
 
 
+def likely_among(df: DataFrame, column: str, wanted: DataFrame, bits: int = 26) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may occur in the column of that name in ``wanted``, before a join shuffles them.
+
+    No wanted row is lost; some others pass, more of them the fuller the bitmap of ``bits`` address
+    bits gets. It has at most 2**(bits - 6) rows whatever the input, so it can be broadcast.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64(column), 64 - bits)
+    part, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(part.alias("_part")).agg(F.bit_or(bit).alias("_bits"))
+    found = df.join(F.broadcast(bitmap), part == F.col("_part")).where(F.col("_bits").bitwiseAND(bit) != 0)
+    return found.drop("_part", "_bits")
+
+
 def only(df: DataFrame, *names: str) -> DataFrame:
     """The named columns alone, so that other columns of the input cannot clash with new ones."""
     return df.select(*(F.col(f"`{n}`") for n in names))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sift.llm.common import only, stored
+from sift.llm.common import likely_among, only, stored
 from sift.llm.components import connected_components, roots
 from sift.llm.hashing import mix, signed, word_blocks
 
@@ -146,14 +146,15 @@ def _links(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
     asking = F.when(F.col("asks"), F.col("n")).otherwise(0), F.when(F.col("asks"), 1).otherwise(0)
     sizes = members.groupBy("head").agg(blocks(*asking).alias("rows"), blocks(F.col("n"), F.lit(1)).alias("columns"))
-    dealt = members.join(sizes.where("rows > 0"), "head").withColumn("at", F.xxhash64("doc_id"))
+    dealt = stored(members.join(sizes.where("rows > 0"), "head").withColumn("at", F.xxhash64("doc_id")), "near-copy-tasks")
     questions = dealt.where("asks").select(
         "head", "doc_id", "asks", F.pmod("at", "rows").cast("int").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column")
     )
     answers = dealt.select(
         "head", "doc_id", F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), F.pmod("at", "columns").cast("int").alias("column")
     )
-    tasks = docs.join(questions.union(answers), "doc_id").groupBy("head", "row", "column")
+    # Most documents are in no group; their texts stay out of the shuffle.
+    tasks = likely_among(docs, "doc_id", dealt).join(questions.union(answers), "doc_id").groupBy("head", "row", "column")
     return tasks.applyInArrow(_similar(percent), "a bigint, b bigint")
 
 
