@@ -23,7 +23,9 @@ def remove_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFr
     Winnowing: at each line a window opens that is just long enough to count as a run, and its
     smallest line hash is its fingerprint. Equal runs have equal fingerprints, so only windows whose
     fingerprint occurs again are compared in full. Overlapping repeated windows extend each other
-    to the whole run. Each occurrence is compared with the first one only, never all with all.
+    to the whole run. Closing lines too short for a window of their own are reached by longer
+    windows from the last line that opens one. Each occurrence is compared with the first one only,
+    never all with all.
     """
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     docs = only(docs, *names)
@@ -35,12 +37,20 @@ def remove_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFr
     lines = lines.dropDuplicates([*key, "line"]).withColumn("until", F.sum("n").over(order))
     lines = lines.withColumn("since", F.col("until") - F.col("n"))
     run = Window.partitionBy(*key).orderBy("since").rangeBetween(0, run_words - 1)
+    # The lines after the first that have fewer words together than a run.
+    closing = Window.partitionBy(*key).orderBy("until").rangeBetween(0, run_words - 1)
     windows = lines.select(
         *key, "line", F.min("hash").over(run).alias("fingerprint"), F.collect_list("hash").over(run).alias("hashes"),
         F.max("line").over(run).alias("last"), (F.max("until").over(run) - F.col("since")).alias("n"),
+        F.collect_list(F.struct("line", "hash")).over(closing).alias("closing"),
     )
-    windows = windows.where(F.col("n") >= run_words).withColumn("hashes", F.xxhash64("hashes"))
-    windows = stored(windows.drop("n"), "line-windows")
+    windows = windows.where(F.col("n") >= run_words).withColumn("closing", F.filter("closing", lambda x: x["line"] > F.col("last")))
+    shortest = F.struct(F.xxhash64("hashes").alias("hashes"), "last")
+    longer = F.transform(
+        "closing", lambda x, i: F.struct(F.xxhash64("hashes", F.slice("closing.hash", F.lit(1), i + 1)).alias("hashes"), x["line"].alias("last"))
+    )
+    windows = windows.select(*key, "line", "fingerprint", F.inline(F.concat(F.array(shortest), longer)))
+    windows = stored(windows, "line-windows")
     shared = windows.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
     place = F.struct(F.col("_doc").isNull().alias("last"), "_doc", "_text", "line")
     first = (

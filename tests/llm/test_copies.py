@@ -92,6 +92,30 @@ def test_later_runs_of_lines_go(spark):
     assert texts[None][0] == ""
 
 
+def test_repeated_runs_go_to_their_last_line(spark):
+    long, short = "a line that alone has the ten words of a run", "short end"
+    rng = random.Random(12)
+    some = [" ".join(f"w{i}" for _ in range(n)) for i, n in enumerate([1, 2, 3, 4, 6, 9, 10, 14])] + [""]
+    rows = [(1, f"{long}\n{short}"), (2, f"{long}\nother end"), (3, f"{long}\n\n{short}\nown"), (4, f"{long}\nother end"), (5, short)]
+    rows += [(i, "\n".join(rng.choices(some, k=rng.randint(1, 14)))) for i in range(10, 60)]
+    seen, want = set(), {}
+    for i, text in rows:
+        lines = text.split("\n")
+        full = [j for j, line in enumerate(lines) if line]
+        cut = set()
+        for a in range(len(full)):
+            for b in range(a, len(full)):
+                run = tuple(lines[j] for j in full[a : b + 1])
+                if len(" ".join(run).split()) >= 10:
+                    if run in seen:
+                        cut |= set(range(full[a], full[b] + 1))
+                    seen.add(run)
+        want[i] = "\n".join(line for j, line in enumerate(lines) if j not in cut)
+    assert (want[3], want[4], want[5]) == ("own", "", short)
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == want
+
+
 def test_near_pairs_are_exact_at_the_threshold():
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(20, 48))
