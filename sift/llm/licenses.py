@@ -29,7 +29,9 @@ FAMILIES = [
     ("agpl", "agpl", r"(?:gnu )?agpl", ("3 0", "3")),
     ("agpl", "affero", r"(?:gnu )?affero general public", ("3",)),
     ("mpl", "mozilla", r"mozilla public", ("1 0", "1 1", "2 0")),
+    ("mpl", "mpl", r"mpl", ("1 0", "1 1", "2 0", "2")),
     ("epl", "eclipse", r"eclipse public", ("1 0", "2 0")),
+    ("epl", "epl", r"epl", ("1 0", "2 0")),
     ("cddl", "cddl", r"cddl", ("1 0", "1 1")),
     ("artistic", "artistic", r"artistic", ("1 0", "2 0")),
     ("isc", "isc", r"isc", ()),
@@ -39,15 +41,20 @@ FAMILIES = [
     ("ofl", "open font", r"(?:sil )?open font", ("1 0", "1 1")),
     ("odbl", "open database", r"open database", ("1 0",)),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation", ("1 1", "1 2", "1 3")),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl", ("1 1", "1 2", "1 3")),
     ("eupl", "eupl", r"eupl", ("1 1", "1 2")),
     ("wtfpl", "wtfpl", r"wtfpl", ("2",)),
-    ("cc-by", "creative commons", r"creative commons attribution", ("2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike", ("2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial", ("2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s?", ("2 0", "3 0", "4 0")),
+    ("cc-by-nc-sa", "creative commons", r"creative commons (?:attribution|by) (?:non ?commercial|nc) (?:share ?alike|sa)", ("2 0", "2 5", "3 0", "4 0")),
+    ("cc-by-nc-nd", "creative commons", r"creative commons (?:attribution|by) (?:non ?commercial|nc) (?:no ?deriv(?:ative)?s?(?: works)?|nd)", ("2 0", "2 5", "3 0", "4 0")),
+    ("cc-by-sa", "creative commons", r"creative commons (?:attribution|by) (?:share ?alike|sa)", ("2 0", "2 5", "3 0", "4 0")),
+    ("cc-by-nc", "creative commons", r"creative commons (?:attribution|by) (?:non ?commercial|nc)", ("2 0", "2 5", "3 0", "4 0")),
+    ("cc-by-nd", "creative commons", r"creative commons (?:attribution|by) (?:no ?deriv(?:ative)?s?(?: works)?|nd)", ("2 0", "2 5", "3 0", "4 0")),
+    ("cc-by", "creative commons", r"creative commons (?:attribution|by)", ("2 0", "2 5", "3 0", "4 0")),
+    ("cc-by-nc-sa", "cc by", r"cc by nc sa", ("2 0", "2 5", "3 0", "4 0")),
+    ("cc-by-nc-nd", "cc by", r"cc by nc nd", ("2 0", "2 5", "3 0", "4 0")),
     ("cc-by-sa", "cc by", r"cc by sa", ("2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc", "cc by", r"cc by nc", ("2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nd", "cc by", r"cc by nd", ("2 0", "3 0", "4 0")),
+    ("cc-by-nd", "cc by", r"cc by nd", ("2 0", "2 5", "3 0", "4 0")),
     ("cc-by", "cc by", r"cc by", ("2 0", "2 5", "3 0", "4 0")),
     ("cc0", "cc0", r"cc0", ("1 0",)),
 ]
@@ -63,9 +70,23 @@ UNVERSIONED = [
     (r"(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the |an? )?{name}(?: public)?(?: licen[sc]e)?", 0.95),
     (r"{name}(?: public)? licen[sc]e", 0.8),
 ]
+#: Short names that are also written in one word with the version, as in GPLv3 or LGPLv2.1.
+JOINED_NAMES = frozenset("apache gpl lgpl agpl mpl epl cddl gfdl eupl wtfpl".split())
+JOINED = [
+    (r"spdx license identifier {name}", 1.0),
+    (r"(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the |an? )?{name}(?: licen[sc]e)?", 0.98),
+    (r"{name}(?: licen[sc]e)?", 0.9),
+]
 
 #: Statements that belong to no family: label, keyword, pattern, confidence.
 SINGLE = [
+    ("apache-2", "apachev2", r"apachev2", 0.9),
+    ("apache-2", "apache2", r"(?:under (?:the )?apache2|apache2 licen[sc]e)", 0.9),  # alone it is the web server
+    ("cc-by-nc-sa", "cc by", r"cc by nc sa", 0.8),
+    ("cc-by-nc-nd", "cc by", r"cc by nc nd", 0.8),
+    ("cc-by-sa", "cc by", r"cc by sa", 0.8),
+    ("cc-by-nc", "cc by", r"cc by nc", 0.8),
+    ("cc-by-nd", "cc by", r"cc by nd", 0.8),
     ("public-domain", "public domain", r"(?:in|into|to) the public domain", 0.8),
     ("mit", "permission is hereby", r"permission is hereby granted free of charge to any person obtaining a copy", 0.98),
     ("isc", "permission to use", r"permission to use copy modify and or distribute this software for any purpose", 0.95),
@@ -92,10 +113,19 @@ def rules() -> tuple[Rule, ...]:
     def add(label: str, keyword: str, pattern: str, confidence: float) -> None:
         found.append(Rule(label, frozenset(keyword.encode().split()), re.compile(b"(?<= )" + pattern.encode() + b"(?= )"), confidence))
 
+    def versioned(label: str, version: str) -> str:
+        return f"{label}-{version.replace(' ', '.' if version[-1].isdigit() else '-')}"
+
     for pattern, confidence in STATEMENTS:
         for label, keyword, name, versions in FAMILIES:
             for version in versions:
-                add(f"{label}-{version.replace(' ', '.' if version[-1].isdigit() else '-')}", keyword, pattern.format(name=name, version=version), confidence)
+                add(versioned(label, version), keyword, pattern.format(name=name, version=version), confidence)
+    for pattern, confidence in JOINED:
+        for label, keyword, name, versions in FAMILIES:
+            for version in versions if keyword in JOINED_NAMES else ():
+                for joint in ("v", ""):
+                    # The keyword is the joined word itself, since the name does not stand alone.
+                    add(versioned(label, version), keyword + joint + version.split()[0], pattern.format(name=name + joint + version), confidence)
     for pattern, confidence in UNVERSIONED:
         for label, keyword, name, _ in FAMILIES:
             add(label, keyword, pattern.format(name=name), confidence)

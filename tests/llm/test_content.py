@@ -96,6 +96,20 @@ def test_licences(spark):
     assert all(got[i].labels == "" and got[i].score == 0 for i in (4, 5, 6))
 
 
+def test_licence_wordings(spark):
+    want = {
+        "GPLv3": "gpl-3", "GNU GPLv2 or later": "gpl-2", "under LGPLv2.1": "lgpl-2.1", "LGPLv3+": "lgpl-3", "AGPLv3": "agpl-3", "released under the GPL3 license": "gpl-3",
+        "Apache2 license": "apache-2", "ApacheV2": "apache-2", "restart apache2, or Apache 2.4": "", "MPLv2.0": "mpl-2.0", "MPL 2.0": "mpl-2.0", "EPL-2.0": "epl-2.0", "EUPLv1.2": "eupl-1.2", "GFDL 1.3": "gfdl-1.3",
+        "CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa-4.0", "licensed under CC BY-NC-ND 3.0": "cc-by,cc-by-nc-nd-3.0", "CC BY-NC-SA": "cc-by,cc-by-nc-sa",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": "cc-by-nc-sa-4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International": "cc-by-nc-nd-4.0",
+        "Creative Commons BY-NC-SA 3.0": "cc-by-nc-sa-3.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike license": "cc-by-nc-sa",
+        "gplv31 and agplv": "",
+    }
+    docs = spark.createDataFrame([(text,) for text in want], "text string")
+    assert {r.text: r.labels for r in scan_licenses(docs).collect()} == want
+
+
 def test_benchmark_items_are_found_anywhere(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefghijk", k=4)) for _ in range(400)]
