@@ -54,8 +54,8 @@ def benchmark_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of near-equal documents; one of each group is kept."""
-    return near_copies(read_table(spark, tables_dir, "documents"))
+    """Groups of documents that are equal to 85 % or more; one of each group is kept."""
+    return near_copies(read_table(spark, tables_dir, "documents"), percent=85)
 
 
 def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,7 +158,7 @@ def _links(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return tasks.applyInArrow(_similar(percent), "a bigint, b bigint")
 
 
-def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Groups of documents linked by near-equal texts.
 
     ``docs`` has doc_id and text; other columns are ignored. A document's set holds its distinct

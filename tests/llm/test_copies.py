@@ -49,16 +49,17 @@ def test_components_of_paths_and_stars(spark):
     assert got == want
 
 
-def test_near_copies_match_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_match_all_pairs(spark, percent):
     rows = made_up_docs()
     fold = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
     for i, text, *_ in rows:
         w = (text or "").translate(fold).encode().split()
         sets[i] = {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if w else set()
-    linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     want = components(sets, linked)
-    got = {r.doc_id: r for r in near_copies(spark.createDataFrame(rows, SCHEMA)).collect()}
+    got = {r.doc_id: r for r in near_copies(spark.createDataFrame(rows, SCHEMA), percent).collect()}
     assert len(linked) >= 20
     assert {i: (len(s), want[i], want[i] == i) for i, s in sets.items()} == {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()}
 
