@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sift.llm import toxicity
-from sift.llm.common import stored
+from sift.llm.common import likely_among, stored
 from sift.llm.decontaminate import find_benchmark_items
 from sift.llm.lines import remove_repeated_lines
 from sift.llm.mixing import mix_sources, repeated
@@ -32,9 +32,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies; documents without words are in no group and stay."""
-    dropped = near_copies(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-copies; documents without words are in no group and stay.
+
+    Rows that repeat both doc_id and text, as when a batch was loaded twice, are one document and leave one row.
+    """
+    found = near_copies(docs).groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    found = stored(found.where("not kept or rows > 1").select(F.col("doc_id").alias("found_id"), "kept"), "copies")
+    same = F.col("doc_id").eqNullSafe(F.col("found_id"))
+    repeated = found.where("kept")
+    # Few documents are repeated; the texts of all others stay out of this shuffle.
+    again = likely_among(docs, "doc_id", repeated.select(F.col("found_id").alias("doc_id"))).join(repeated, same, "left_semi")
+    return docs.join(found, same, "left_anti").union(again.dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
