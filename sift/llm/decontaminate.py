@@ -33,12 +33,11 @@ def _words(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
-def _grams(words: np.ndarray) -> np.ndarray:
-    """Hashes of every 3 words in a row, or of all words of a shorter text."""
-    if not len(words):
-        return words
+def _grams(words: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of every ``n`` words in a row; none for a shorter text."""
+    if not 0 < n <= len(words):
+        return words[:0]
     block = Words((0, 1), np.array([0, len(words)]), words)
-    n = min(GRAM_WORDS, len(words))
     return np.unique(block.runs(np.arange(len(words) - n + 1), n))
 
 
@@ -61,7 +60,10 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.item_ids = [i for i, _ in items]
-        self.parts = [tuple(map(_grams, _words(list(question_and_answer(text))))) for _, text in items]
+        #: Per item, for question and answer: words of a run and the runs' hashes. A part shorter than a run is one run.
+        self.parts = [
+            [(n, _grams(words, n)) for words in _words(list(question_and_answer(text))) for n in [min(GRAM_WORDS, len(words))]] for _, text in items
+        ]
         pieces, self.owner = [], []
         for i, words in enumerate(_words([text for _, text in items])):
             for at in range(0, len(words), PASSAGE_WORDS // 2):
@@ -156,11 +158,12 @@ class BenchmarkIndex:
             for piece, score in self.search(terms):
                 key = owner, self.owner[piece]
                 best[key] = max(score, best.get(key, 0.0))
-        grams: dict[int, np.ndarray] = {}
+        grams: dict[tuple[int, int], np.ndarray] = {}
         for (owner, item), score in sorted(best.items()):
-            if owner not in grams:
-                grams[owner] = _grams(block.hashes[block.first[owner] : block.first[owner + 1]])
-            question, answer = (float(np.isin(part, grams[owner]).mean()) if len(part) else 1.0 for part in self.parts[item])
+            for n, _ in self.parts[item]:
+                if (owner, n) not in grams:
+                    grams[owner, n] = _grams(block.hashes[block.first[owner] : block.first[owner + 1]], n)
+            question, answer = (float(np.isin(part, grams[owner, n]).mean()) if n else 1.0 for n, part in self.parts[item])
             if min(question, answer) >= OVERLAP:
                 found[owner].append({"item_id": self.item_ids[item], "score": score, "question": question, "answer": answer})
         return found

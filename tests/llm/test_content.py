@@ -110,6 +110,14 @@ def test_licence_wordings(spark):
     assert {r.text: r.labels for r in scan_licenses(docs).collect()} == want
 
 
+def test_short_benchmark_items(spark):
+    items = [(1, "Who wrote Hamlet? William Shakespeare"), (2, "Is the sea water salty in winter? Yes"), (3, "zugzwang"), (4, "quokka habitat")]
+    docs = [(i, f"some words before {text.lower()} and after") for i, text in items]
+    docs += [(10, "who wrote hamlet william did"), (11, "shakespeare"), (12, "habitat of the quokka"), (13, "yes")]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.m.item_id) for r in found.select("doc_id", F.explode("matches").alias("m")).collect()} == {(i, i) for i, _ in items}
+
+
 def test_benchmark_items_are_found_anywhere(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefghijk", k=4)) for _ in range(400)]
