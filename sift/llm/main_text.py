@@ -83,7 +83,8 @@ def blocks(page: str) -> list[Block]:
                     names = " ".join(filter(None, (x for m in _names.finditer(token[4] or "") for x in m.groups())))
                     stack.append((tag, *re.findall(r"[a-z]+", names.lower())))
     rest = page[at:]
-    add(rest[: rest.find("<")] if re.search(r"<[a-zA-Z/!]", rest) else rest)  # a page may break off inside a tag
+    unfinished = re.search(r"<[a-zA-Z/!]", rest)  # a page may break off inside a tag
+    add(rest[: unfinished.start()] if unfinished else rest)
     flush()
     return found
 

@@ -82,6 +82,10 @@ def test_main_text_of_odd_pages(spark):
     assert got[1] == (text, len(text)) and got[2] == got[3] == got[4] == ("", 0) and got[5][0] == "cut off"
 
 
+def test_text_before_an_unfinished_tag_stays_whole():
+    assert [b.text for b in blocks("<p>if x < 5 then stop <b")] == ["if x < 5 then stop"]
+
+
 def test_licences(spark):
     rows = [
         (1, "Licensed under the Apache License, Version 2.0."), (2, "CC-BY text. All rights  reserved; cc by"), (3, "GNU General Public License v3"),
