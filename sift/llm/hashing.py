@@ -12,7 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+#: Bytes of text hashed at once, so that every worker's arrays stay at a few MB.
+BLOCK_BYTES = 1 << 18
 _ODD = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -34,16 +35,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64."""
+    """Powers of an odd number and of its inverse modulo 2**64; only those that a common block needs are kept."""
     have = _powers.get(base)
     if have is None or len(have[0]) < n:
-        size = max(n, BLOCK_BYTES + 1)
         rows = []
         for b in (base, pow(base, -1, 1 << 64)):
-            row = np.full(size, b, np.uint64)
+            row = np.full(max(n, BLOCK_BYTES + 1), b, np.uint64)
             row[0] = 1
             rows.append(np.multiply.accumulate(row))
-        have = _powers[base] = (rows[0], rows[1])
+        have = rows[0], rows[1]
+        if n <= BLOCK_BYTES + 1:
+            _powers[base] = have
     return have[0][:n], have[1][:n]
 
 
@@ -85,7 +87,7 @@ class Words:
 
 
 def word_blocks(texts: pa.Array, fold_case: bool = False, alphanumeric: bool = False, prefix: int = 0) -> Iterator[Words]:
-    """Words of the texts, in blocks of about 2 MB; a longer text is a block of its own.
+    """Words of the texts, in blocks of about 256 KB; a longer text is a block of its own.
 
     NULL has no words. ``fold_case`` treats A-Z as a-z. Words end at ASCII white space, or with
     ``alphanumeric`` at any ASCII character that is neither letter nor digit. ``prefix`` also hashes
