@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from sift.llm import language, toxicity
+from sift.llm import bpe, language, toxicity
+from sift.llm.common import annotated
 from sift.llm.decontaminate import find_benchmark_items
 from sift.llm.embedding_copies import near_embeddings
 from sift.llm.licenses import scan_licenses
@@ -13,6 +19,7 @@ from sift.llm.lines import remove_repeated_lines
 from sift.llm.main_text import extract_main_text
 from sift.llm.mixing import mix_sources
 from sift.llm.near_copies import near_copies
+from sift.llm.periodic import collapse_runs
 from sift.llm.substrings import remove_repeated_windows
 from sift.sources.tables import read_table
 
@@ -78,3 +85,33 @@ def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = language.fit(docs.where(_fold(3) != 1))
     return language.identify_language(docs.select("doc_id", "text", (_fold(3) == 1).alias("held_out")), model).drop("text")
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per document: number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("minus_start"), (-r["period"]).alias("minus_period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest)
+    start, length, period = -F.col("longest.minus_start"), F.col("longest.length"), -F.col("longest.minus_period")
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.expr("1000 * longest.length div -longest.minus_period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def _ids_digest(batch: pa.RecordBatch) -> list[pa.Array]:
+    """SHA-256 of each list of ids, written as little-endian unsigned 32-bit numbers."""
+    ids = batch.column("ids")
+    data = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
+    ends = (ids.offsets.to_numpy() - ids.offsets[0].as_py()) * 4
+    return [pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.string())]
+
+
+def byte_pairs_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-pair tokens of every document, and the text that they decode to, as counts and digests."""
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = bpe.encode(read_table(spark, tables_dir, "documents"), tokenizer)
+    decoded = annotated(bpe.decode(encoded, tokenizer), _ids_digest, "ids_sha256 string")
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
