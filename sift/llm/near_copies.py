@@ -199,7 +199,8 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     of_head = joined.select(F.col("node").alias("head"), F.col("component_id").alias("head_component"))
     members = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(of_head, "head", "left")
     apart = F.coalesce("component_id", "doc_id") != F.coalesce("head_component", "head")
-    more = _links(members.select("head", "doc_id", "n", apart.alias("asks")), docs, percent)
+    # Stored first, so that no task needs a second Python worker for the components.
+    more = stored(_links(members.select("head", "doc_id", "n", apart.alias("asks")), docs, percent), "near-copy-links")
     components = connected_components(links.union(more)).withColumnRenamed("node", "class_id")
 
     found = (
