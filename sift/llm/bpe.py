@@ -19,7 +19,7 @@ from sift.llm.common import annotated
 #: A word with the space before it, or white space. Byte-level tokenizers never merge across these borders.
 WORD = r"(?U) ?\S+|\s+(?!\S)|\s+"
 #: Words of one chunk of documents, about; a longer text is a chunk of its own.
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 19
 
 
 def _words(text: Column, special: list[str]) -> Column:
