@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sift.session import checkpoint_root
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -57,10 +59,39 @@ def long_values(df: DataFrame, cols, ids=(), cast: str = "double") -> DataFrame:
     return typed.unpivot(list(ids), cols, "column_name", "value")
 
 
-def _quartiles(value: Column, exact: bool = True) -> Column:
-    if exact:
-        return F.percentile(value, QUARTILES)
-    return F.percentile_approx(value, QUARTILES, 10000)
+def order_statistics(long: DataFrame, by, fractions) -> DataFrame:
+    """(*by, n, q): number of non-NULL values of each group, and their interpolated quantiles in q.
+
+    Values are counted, and the counts sorted by range over many partitions. The partitions' totals, a
+    few numbers for each, say which of them hold the wanted ranks; only those are numbered through. So
+    no task ever sees all values of a group.
+    """
+    by = list(by)
+    checkpoint_root(long.sparkSession)
+    counted = long.where("value IS NOT NULL").groupBy(*by, "value").agg(F.count(F.lit(1)).alias("c"))
+    # Both the totals and the ranks need the same partitions, so the sorted counts are written once.
+    ordered = counted.orderBy(*by, "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    so_far = F.sum("held").over(Window.partitionBy(*by).orderBy("part"))
+    parts = ordered.groupBy(*by, "part").agg(F.sum("c").alias("held")).withColumns(
+        {"before": so_far - F.col("held"), "n": F.sum("held").over(Window.partitionBy(*by))}
+    )
+    places = [(F.col("n") - 1) * F.lit(float(f)) for f in fractions]
+    ranks = F.array_distinct(F.array(*(edge(p) for p in places for edge in (F.floor, F.ceil))))
+    here = F.filter(ranks, lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("held")))
+    wanted = parts.withColumn("ranks", here).where(F.size("ranks") > 0).drop("held")
+    end = F.col("before") + F.sum("c").over(Window.partitionBy(*by, "part").orderBy("value"))
+    # At most one row for each wanted rank, so this side is small whatever the table.
+    numbered = ordered.join(F.broadcast(wanted), [*by, "part"]).withColumn("end", end)
+    own = F.filter("ranks", lambda r: (r >= F.col("end") - F.col("c")) & (r < F.col("end")))
+    found = numbered.select(*by, "n", "value", F.explode(own).alias("rank")).groupBy(*by, "n").agg(
+        F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at")
+    )
+
+    def between(place: Column) -> Column:
+        low, high = F.col("at")[F.floor(place)], F.col("at")[F.ceil(place)]
+        return F.when(F.floor(place) == F.ceil(place), low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    return found.select(*by, "n", F.array(*map(between, places)).alias("q"))
 
 
 def describe_numeric(df: DataFrame, cols=None) -> DataFrame:
@@ -72,10 +103,10 @@ def describe_numeric(df: DataFrame, cols=None) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        _quartiles(F.col("value")).alias("q"),
         F.max("value").alias("max"),
     )
-    return stats.select(
+    quartiles = order_statistics(long, ["column_name"], QUARTILES).select("column_name", "q")
+    return stats.join(F.broadcast(quartiles), "column_name", "left").select(
         "column_name", "n", "mean", "std", "min",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
     )
@@ -124,8 +155,6 @@ def value_counts(df: DataFrame, cols=None) -> DataFrame:
     are shifted by the rows of the same column in earlier partitions. That offset table has one
     row per partition and column, so it is small whatever the number of distinct values.
     """
-    from sift.session import checkpoint_root
-
     cols = cols or string_columns(df)
     long = long_values(df, cols, cast="string")
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -229,10 +258,8 @@ def bin_parameters(df: DataFrame, cols) -> DataFrame:
     least range / (2 sqrt n); a constant column gets one bin of width 1 around its value.
     """
     long = _clean_long(df, cols)
-    s = long.groupBy("column_name").agg(
-        F.count("value").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
-        F.percentile("value", [0.25, 0.75]).alias("q"),
-    )
+    s = long.groupBy("column_name").agg(F.min("value").alias("min"), F.max("value").alias("max"))
+    s = s.join(F.broadcast(order_statistics(long, ["column_name"], [0.25, 0.75])), "column_name")
     rng = F.col("max") - F.col("min")
     n = F.col("n").cast("double")
     sturges = rng / (F.log2(n) + 1.0)
@@ -352,9 +379,7 @@ def chi_square(table: DataFrame, target: str) -> DataFrame:
 
 def _box_fences(df: DataFrame, cols, group: str) -> tuple[DataFrame, DataFrame]:
     long = _clean_long(df.filter(F.col(group).isNotNull()), cols, ids=[group])
-    stats = long.groupBy(group, "column_name").agg(
-        F.count("value").alias("n"), F.percentile("value", QUARTILES).alias("q")
-    ).select(
+    stats = order_statistics(long, [group, "column_name"], QUARTILES).select(
         group, "column_name", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
     )
     iqr = F.col("q3") - F.col("q1")

@@ -6,11 +6,14 @@ All operators are lazy DataFrame plans with no Python workers. Time windows comp
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sift.functions import tags as tagfn
-from sift.functions.timefn import hours_since, lookback
+from sift.functions.timefn import hours_since, lookback, ntz, to_datetime
+from sift.session import checkpoint_root
 
 POST_COLUMNS = ["id", "content", "created_at", "author", "tags", "loaded_at", "lang"]
 # Per (tag, author) boost of the trending score for 1, 2, or 3+ rows: sum(w) / 0.8 ** rows.
@@ -107,6 +110,49 @@ def trending_tags(
     return _top_k(scored, k).select("pos", "tag", "score", "users")
 
 
+def tag_trend_series(posts: DataFrame, first, anchors: int = 24, hours: int = 240, max_users: int = 10, k: int = 20) -> DataFrame:
+    """Scores of ``trending_tags`` at ``anchors`` full hours from ``first`` on, for every tag that is among the top ``k`` once.
+
+    Posts are read once. Per tag and author they are summed up by full hour, and an anchor's window is a
+    stretch of whole hours; so each hour enters the windows at one anchor and leaves them at another,
+    and running sums over those changes give all anchors. One row per tag and anchor: pos is NULL where
+    the tag is not in the top, score is NULL where it has no row in the window.
+    """
+    last = to_datetime(first) + dt.timedelta(hours=anchors - 1)
+    inside = posts.where(lookback("created_at", last, hours + anchors - 1))
+    rows = explode_tags(inside.select("tags", "author", hours_since("created_at", first).alias("t")), cols=["author", "t"])
+    hourly = rows.where(tagfn.has_sigil(F.col("tag"))).groupBy("tag", "author", F.floor("t").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("t").alias("total")
+    )
+    enters, leaves = F.greatest(F.lit(0), F.col("hour") + 1), F.col("hour") + hours + 1
+    change = F.array(F.struct(enters.alias("at"), "n", "total"), F.struct(leaves.alias("at"), (-F.col("n")).alias("n"), (-F.col("total")).alias("total")))
+    changes = hourly.select("tag", "author", F.inline(change)).where(F.col("at") < anchors).groupBy("tag", "author", "at").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total")
+    )
+    # A change holds until the next one of the same tag and author.
+    same = Window.partitionBy("tag", "author").orderBy("at")
+    held = changes.select(
+        "tag", "author", "at", F.sum("n").over(same).alias("n"), F.sum("total").over(same).alias("total"),
+        (F.coalesce(F.lead("at").over(same), F.lit(anchors)) - 1).alias("until"),
+    ).where("n > 0")
+    running = held.select("tag", "author", "n", "total", F.explode(F.sequence("at", "until")).alias("at"))
+    weight = (F.col("total") - F.col("n") * F.col("at")) / 24.0 + 4.0 * F.col("n")
+    boosted = weight / F.pow(F.lit(TRENDING_BOOST_BASE), F.least("n", F.lit(TRENDING_BOOST_CAP)))
+    scored = running.groupBy("tag", "at").agg(F.sum(boosted).alias("total"), F.count("author").alias("users")).select(
+        "tag", "at", (F.col("total") - TRENDING_USER_PENALTY * F.col("users")).alias("score"), "users"
+    )
+    checkpoint_root(posts.sparkSession)
+    scored = scored.checkpoint()
+    best_first = Window.partitionBy("at").orderBy(F.round("score", RANK_DECIMALS).desc(), "tag")
+    top = scored.where(F.col("users") <= max_users).withColumn("pos", F.row_number().over(best_first)).where(F.col("pos") <= k)
+    top = top.select("tag", "at", F.col("pos").cast("bigint").alias("pos"))
+    # At most k tags an anchor.
+    grid = top.select("tag").distinct().select("tag", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(anchors - 1).cast("bigint"))).alias("at"))
+    series = scored.join(F.broadcast(grid), ["tag", "at"], "right").join(F.broadcast(top), ["tag", "at"], "left")
+    anchor = ntz(first) + F.make_dt_interval(hours=F.col("at").cast("int"))
+    return series.select("tag", anchor.alias("anchor"), "pos", "score", F.coalesce("users", F.lit(0)).alias("users"))
+
+
 def tag_vocabulary(posts: DataFrame) -> DataFrame:
     """Every distinct non-NULL tag element, compared exactly."""
     return explode_tags(posts).select("tag").distinct()

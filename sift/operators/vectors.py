@@ -3,8 +3,8 @@ angle encoding, PCA, k-means, exact and approximate neighbour search, pairing an
 
 Vectors are ``array<double>`` columns; per-arm statistics are computed by ``groupBy`` with
 partial aggregation and joined back as a broadcast of one row per arm (bounded by the number of
-arms). Neighbour search never forms all pairs of a group: points are blocked into grid cells over
-a few coordinates and only adjacent cells are compared (see ``nearest_neighbors``).
+arms). Pairs within a radius are searched in grid cells over a few coordinates, of which only
+adjacent ones are compared; nearest neighbours are found as ``sift.operators.neighbors`` describes.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from sift.functions.vectors import (
     uniform_sql,
     valid_vector_sql,
 )
+from sift.operators.neighbors import k_nearest
 
 MAX_DIMS = max(ARM_DIMS.values())
 
@@ -229,8 +230,6 @@ def _per_arm_cluster_means(assigned: DataFrame) -> DataFrame:
 # Neighbour search -------------------------------------------------------------------------
 
 PROJECTED_DIMS = 3
-#: How much farther than the proven distance an approximate neighbour may be.
-APPROXIMATE_SLACK = 1.4
 
 
 def _offsets(dims: int) -> str:
@@ -259,32 +258,13 @@ def _probe_cells(df: DataFrame) -> DataFrame:
 def candidate_pairs(queries: DataFrame, base: DataFrame, size: float, block) -> DataFrame:
     """Pairs (query, base point) lying in adjacent grid cells of ``size`` over the first few
     coordinates, within the same block. Any two points closer than ``size`` are among them."""
-    q = _cells(queries, size).withColumn("margin", F.expr(_margin_sql(size)))
-    q = _probe_cells(q).select(*block, "cell", F.col("id").alias("qid"), F.col("v").alias("qv"), "margin")
+    q = _probe_cells(_cells(queries, size)).select(*block, "cell", F.col("id").alias("qid"), F.col("v").alias("qv"))
     b = _cells(base, size).select(*block, "cell", F.col("id").alias("bid"), F.col("v").alias("bv"))
     return q.join(b, [*block, "cell"]).filter(F.col("qid") != F.col("bid")).withColumn(
         "distance", F.expr(distance_sql("qv", "bv", MAX_DIMS))
     )
 
 
-def _margin_sql(size: float) -> str:
-    """Distance from a point to the outside of its probed block of adjacent cells: every point
-    outside the block is farther than this (at least one cell size)."""
-    return (
-        f"array_min(zip_with(slice(w, 1, size(cell)), cell, "
-        f"(x, c) -> least(x - (c - 1) * {size}D, (c + 2) * {size}D - x))) - 1e-9D"
-    )
-
-
-def _best(pairs: DataFrame, block) -> DataFrame:
-    return pairs.groupBy(*block, "qid").agg(
-        F.min(F.struct("distance", "bid")).alias("best"), F.first("margin").alias("margin")
-    ).select(
-        *block, F.col("qid").alias("id"), F.col("best.bid").alias("neighbor_id"),
-        F.col("best.distance").alias("distance"), "margin",
-    )
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     from sift.session import checkpoint_root
 
@@ -325,96 +305,9 @@ def rotate_to_axes(points: DataFrame, block) -> DataFrame:
     ).drop("_mean", "_axes")
 
 
-def _grid_search(queries: DataFrame, base: DataFrame, block, sizes, slack: float = 1.0):
-    """Searches ``queries`` against ``base`` level by level, until a point's best candidate is at most
-    ``slack`` times as far as the nearest place not searched. Returns the settled parts."""
-    found, pending = [], queries
-    for level, size in enumerate(sizes):
-        last = level == len(sizes) - 1
-        best = _best(candidate_pairs(pending, base, size, block), block)
-        settled = best if last else best.filter(F.col("distance") <= slack * F.col("margin"))
-        settled = _checkpoint(settled.drop("margin"))
-        found.append(settled)
-        pending = _checkpoint(pending.join(settled.select(*block, "id"), [*block, "id"], "left_anti"))
-        if pending.isEmpty():
-            break
-    return found
-
-
-def _max_cell_load(reps: DataFrame, block, size: float) -> int:
-    load = _cells(reps, size).groupBy(*block, "cell").count().agg(F.max("count")).first()[0]
-    return int(load or 0)
-
-
-def _level_sizes(
-    reps: DataFrame, block, start: float | None, growth: float, cell_cap: int
-) -> list[float]:
-    """Cell sizes, finest first. Without ``start`` the first size is the typical spacing of the
-    densest block in projected space (its spread over the cube root of its size), then made finer
-    until no cell holds more than ``cell_cap`` points, so a dense clump of distinct vectors is
-    split over many cells instead of being compared all against all."""
-    head = f"slice(w, 1, {PROJECTED_DIMS})"
-    per_block = reps.groupBy(*block).agg(
-        F.expr(f"max(array_max({head})) - min(array_min({head}))").alias("r"),
-        F.count(F.lit(1)).alias("n"),
-        F.expr(f"max(least(size(w), {PROJECTED_DIMS}))").alias("p"),
-    ).collect()
-    spread = max((float(r["r"] or 0.0) for r in per_block), default=0.0) + 1.0
-    if start is None:
-        spacing = [float(r["r"] or 0.0) / max(1.0, float(r["n"])) ** (1.0 / max(1, r["p"] or 1)) for r in per_block]
-        start = max(min([x for x in spacing if x > 0], default=1.0), 1e-6)
-        # Each step divides the densest cell's width; 40 steps reach far below float spacing.
-        for _ in range(40):
-            if _max_cell_load(reps, block, start) <= cell_cap:
-                break
-            start /= growth
-    sizes, size = [], start
-    while size < spread:
-        sizes.append(size)
-        size *= growth
-    # A cell twice the spread makes every pair of cells adjacent, so the last level is exhaustive.
-    sizes.append(2.0 * spread)
-    return sizes
-
-
-def nearest_neighbors(
-    points: DataFrame,
-    block=("arm",),
-    start: float | None = None,
-    growth: float = 4.0,
-    exact: bool = True,
-    cell_cap: int = 4096,
-) -> DataFrame:
-    """For each point ``(id, *block, v)``, its nearest other point of the same block.
-
-    Ties go to the smaller id. Repeated vectors are collapsed first (members of a repeated vector
-    are each other's neighbours at distance 0, so a hot vector never multiplies candidates), then
-    distinct vectors are searched on a grid over their first three principal coordinates whose
-    cells grow by ``growth`` per level, starting from the data's typical spacing (refined until no
-    cell holds more than ``cell_cap`` points) unless ``start`` is given. A point whose best
-    candidate is within the cell size is settled, since anything outside the adjacent cells is
-    farther than one cell; the last level spans the data, so the search is exact. With ``exact=False`` a candidate somewhat
-    farther than that is accepted too: cells only span three coordinates, and a nearer point
-    outside them must differ in these alone by almost its whole distance, which is rare.
-    """
-    block = list(block)
-    groups = points.groupBy(*block, "v").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("cnt"))
-    members = points.join(groups, [*block, "v"]).filter(F.col("id") != F.col("rep"))
-    to_rep = members.select(*block, "id", F.col("rep").alias("neighbor_id"), F.lit(0.0).alias("distance"))
-    second = (
-        members.groupBy(*block, "rep")
-        .agg(F.min("id").alias("neighbor_id"))
-        .select(*block, F.col("rep").alias("id"), "neighbor_id", F.lit(0.0).alias("distance"))
-    )
-    base = _checkpoint(rotate_to_axes(groups.select(*block, F.col("rep").alias("id"), "v", "cnt"), block))
-    singles = base.filter(F.col("cnt") == 1).drop("cnt")
-    reps = base.drop("cnt")
-    sizes = _level_sizes(reps, block, start, growth, cell_cap)
-    found = _grid_search(singles, reps, block, sizes, slack=1.0 if exact else APPROXIMATE_SLACK)
-    out = to_rep.unionByName(second)
-    for f in found:
-        out = out.unionByName(f)
-    return out
+def nearest_neighbors(points: DataFrame, block=("arm",)) -> DataFrame:
+    """For each point ``(id, *block, v)``, its nearest other point of the same block; ties go to the smaller id."""
+    return k_nearest(points, 1, block).drop("rank")
 
 
 def pairs_within(points: DataFrame, radius: float, block=("arm",)) -> DataFrame:
@@ -423,7 +316,7 @@ def pairs_within(points: DataFrame, radius: float, block=("arm",)) -> DataFrame:
     rotated = _checkpoint(rotate_to_axes(points, block))
     # Cells a hair wider than the radius, so rounding in the rotation cannot split a pair.
     cell = radius * (1 + 1e-9) + 1e-9
-    pairs = candidate_pairs(rotated, rotated, cell, block).drop("margin").filter(
+    pairs = candidate_pairs(rotated, rotated, cell, block).filter(
         (F.col("qid") < F.col("bid")) & (F.col("distance") <= radius)
     )
     return pairs.select(*block, F.col("qid").alias("pose_a"), F.col("bid").alias("pose_b"), "distance")

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sift.operators import neighbors
 from sift.operators import networks as nets
 from sift.operators import vectors as vx
-from sift.session import work_dir
+from sift.session import checkpoint_root, work_dir
 from sift.sources import snapshots
 from sift.sources.tables import read_table
 
@@ -21,6 +22,7 @@ CHAIN = "chain7"
 GENERATE_SEED, GENERATE_DIM, GENERATE_BOUND, GENERATE_STEP = 7, 7, 170.0, 0.5
 PERTURB_COPIES, PERTURB_RADIUS, PERTURB_SEED = 3, 5.0, 11
 PAIR_RADIUS = 5.0
+NEIGHBORS = 5
 REFINE_RADIUS, REFINE_ROUNDS = 10.0, 5
 CLUSTERS, CLUSTER_SEED = 12, 1
 PCA_COMPONENTS = 2
@@ -40,6 +42,38 @@ def nearest_pairs_job(spark, tables_dir):
     return nn.select(F.col("id").alias("pose_id"), "arm", "neighbor_id", "distance")
 
 
+def k_nearest_pairs_job(spark, tables_dir):
+    """The five nearest other poses of every pose."""
+    return neighbors.k_nearest(_points(poses(spark, tables_dir)), NEIGHBORS).select(F.col("id").alias("pose_id"), "arm", "rank", "neighbor_id", "distance")
+
+
+def joints_for_targets(targets: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The recorded pose whose tool position comes nearest to each target, of the same arm.
+
+    ``targets`` has pred_id, arm and target; ``recorded`` has pose_id, arm, joints and position. Only
+    positions of three finite numbers count, and poses with a valid joint vector. Ties go to the smaller
+    pose_id. Equal targets, and equal recorded positions, are searched once.
+    """
+    def point(column: str) -> str:
+        return f"size({column}) = 3 AND forall({column}, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
+
+    usable = recorded.where(f"{point('position')} AND {vx.valid_vector_sql('joints')}")
+    base = usable.groupBy("arm", F.col("position").alias("v")).agg(F.min("pose_id").alias("id"))
+    wanted = targets.where(point("target")).select("pred_id", "arm", F.col("target").alias("v"))
+    checkpoint_root(targets.sparkSession)
+    asked = wanted.select("arm", "v").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    found = neighbors.nearest_join(asked, base).join(asked, "id").select("arm", "v", F.col("neighbor_id").alias("found_pose_id"), "distance")
+    joints = usable.select(F.col("pose_id").alias("found_pose_id"), "joints")
+    return wanted.join(found, ["arm", "v"]).join(joints, "found_pose_id").select("pred_id", "arm", "found_pose_id", "joints", "distance")
+
+
+def joints_for_targets_job(spark, tables_dir):
+    """Joint angles for every target position on the test paths, looked up among the recorded poses."""
+    recorded = read_table(spark, tables_dir, "arm_poses")
+    targets = predictions(spark, tables_dir).join(recorded.select("pose_id", "arm"), "pose_id").select("pred_id", "arm", F.col("expected").alias("target"))
+    return joints_for_targets(targets, recorded)
+
+
 def nearest_pairs_radius_job(spark, tables_dir):
     chain = _points(poses(spark, tables_dir).filter(F.col("arm") == CHAIN))
     return vx.pairs_within(chain, PAIR_RADIUS).select("pose_a", "pose_b", "distance")
@@ -47,8 +81,7 @@ def nearest_pairs_radius_job(spark, tables_dir):
 
 def approx_nearest_pairs_job(spark, tables_dir):
     chain = _points(poses(spark, tables_dir).filter(F.col("arm") == CHAIN))
-    nn = vx.nearest_neighbors(chain, exact=False)
-    return nn.select(F.col("id").alias("pose_id"), "neighbor_id", "distance")
+    return neighbors.approximate_nearest(chain).select(F.col("id").alias("pose_id"), "neighbor_id", "distance")
 
 
 def pair_distance_stats_job(spark, tables_dir):
@@ -130,14 +163,16 @@ def pose_dataset(p: DataFrame, out_root: str) -> DataFrame:
             "pose_id", "copy", "arm", F.col("joints").alias("v")
         )
     )
-    # Rows are identified by (pose, copy); a struct id orders like the pair and cannot overflow.
-    rows = rows.withColumn("id", F.struct("pose_id", "copy"))
+    # Numbered in sorted order, so that ids order like (pose, copy) and cannot overflow.
+    checkpoint_root(p.sparkSession)
+    rows = rows.orderBy("pose_id", "copy").withColumn("id", F.monotonically_increasing_id()).checkpoint()
     clusters = vx.kmeans(rows.select(F.col("id").alias("pose_id"), "arm", "v"), CLUSTERS, CLUSTER_SEED)
     pts = rows.join(clusters.select(F.col("pose_id").alias("id"), "cluster"), "id")
     nn = vx.nearest_neighbors(pts.select("id", "arm", "cluster", "v"), block=("arm", "cluster"))
-    data = pts.join(nn.select("id", "neighbor_id", "distance"), "id", "left").selectExpr(
-        "pose_id", "copy", "arm", "cluster", f"{vx.encode_sql('v')} AS encoded",
-        "neighbor_id.pose_id AS neighbor_pose_id", "neighbor_id.copy AS neighbor_copy", "distance",
+    names = rows.select(F.col("id").alias("neighbor_id"), F.col("pose_id").alias("neighbor_pose_id"), F.col("copy").alias("neighbor_copy"))
+    pairs = nn.select("id", "neighbor_id", "distance").join(names, "neighbor_id")
+    data = pts.join(pairs, "id", "left").selectExpr(
+        "pose_id", "copy", "arm", "cluster", f"{vx.encode_sql('v')} AS encoded", "neighbor_pose_id", "neighbor_copy", "distance"
     )
     return write_encoded(data, out_root)
 

@@ -6,9 +6,12 @@ Every section is a DataFrame over ``staff_survey`` (and the ``survey_codes`` cod
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sift.operators import logistic
 from sift.operators import profile as pf
 from sift.session import work_dir
 from sift.sources.tables import read_table
@@ -30,6 +33,8 @@ ORDINALS = [
 ]
 CORRELATION_THRESHOLD = 0.3
 PREVIEW_ROWS = 5
+#: Weight of squared factor weights against the mean log loss.
+FACTOR_PENALTY = 0.005
 
 
 def survey(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,6 +74,33 @@ def decode_ordinals_job(spark, tables_dir):
     return pf.decode_ordinals(survey(spark, tables_dir), codes, ORDINALS, keep=[KEY])
 
 
+def attrition_factors(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """(factor, odds_ratio): change in the odds of leaving for one deviation more of a factor, all others held fixed.
+
+    Every employee counts once, if the answer to attrition is yes or no whatever its case and edge
+    spaces. Ordinal codes that the codebook lacks count as missing. Without both answers there are no rows.
+    """
+    answer = F.lower(F.trim(TARGET))
+    people = rows.dropDuplicates([KEY]).where(answer.isin("yes", "no")).withColumn("y", (answer == "yes").cast("int"))
+    known = {c: [r["code"] for r in group] for c, group in _by_column(codes.where(F.col("column_name").isin(ORDINALS)).collect()).items()}
+    people = people.withColumns({c: F.when(F.col(c).isin(known.get(c, [])), F.col(c)) for c in ORDINALS})
+    x, names = logistic.factors(people, [*MEASURES, *ORDINALS], [c for c in CATEGORIES if c != "over18"])
+    weights = logistic.logistic_weights(x, len(names), FACTOR_PENALTY)
+    found = [] if weights is None else [(name, float(math.exp(w))) for name, w in zip(names, weights[1:])]
+    return rows.sparkSession.createDataFrame(found, "factor string, odds_ratio double")
+
+
+def _by_column(codes) -> dict:
+    found: dict = {}
+    for row in codes:
+        found.setdefault(row["column_name"], []).append(row)
+    return found
+
+
+def attrition_factors_job(spark, tables_dir):
+    return attrition_factors(survey(spark, tables_dir), read_table(spark, tables_dir, "survey_codes"))
+
+
 def survey_preview_job(spark, tables_dir):
     return pf.preview(survey(spark, tables_dir), [F.col(KEY).asc()], PREVIEW_ROWS)
 

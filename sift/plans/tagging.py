@@ -18,6 +18,7 @@ from sift.sources.tables import read_table
 
 # Service parameters: ranking anchor, clean-up "now", batch size and windows (hours).
 RANK_ANCHOR = "2024-11-15 01:00:00"
+TREND_START, TREND_HOURS = "2024-11-14 02:00:00", 24
 RUN_NOW = "2024-11-15 13:00:00"
 BACKLOG_SIZE = 300
 TRENDING_HOURS = 240
@@ -41,6 +42,11 @@ def trending_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tag_trend_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly scores over the day before the ranking anchor, for every tag that was in the ranking once."""
+    return tg.tag_trend_series(posts_table(spark, tables_dir), TREND_START, TREND_HOURS, TRENDING_HOURS, TRENDING_MAX_USERS, TOP_K)
+
+
 def untagged_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tg.untagged_backlog(posts_table(spark, tables_dir), BACKLOG_SIZE)
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sift.operators import vectors as vx
+from sift.operators.neighbors import approximate_nearest
 from sift.plans import poses as ps
 
 
@@ -52,7 +53,7 @@ def test_nearest_neighbors_match_brute_force(spark, clumpy):
 
 
 def test_approximate_neighbors_cover_every_point(spark, clumpy):
-    got = {r["id"]: r["distance"] for r in vx.nearest_neighbors(_points(spark, clumpy), exact=False).collect()}
+    got = {r["id"]: r["distance"] for r in approximate_nearest(_points(spark, clumpy)).collect()}
     want = _brute_nearest(clumpy)
     assert set(got) == set(want)
     assert all(got[i] >= want[i][0] - 1e-9 for i in want)
@@ -206,14 +207,3 @@ def test_cluster_scoped_pairs_count_every_pose(spark, tables):
     assert sum(r["poses"] for r in rows) == ps.poses(spark, tables).count()
     assert len({(r["arm"], r["cluster"]) for r in rows}) == len(rows)
     assert ps.approx_nearest_pairs_job(spark, tables).filter(F.col("distance") < 0).count() == 0
-
-
-def test_dense_clump_is_split_before_search(spark, clumpy):
-    # With a tiny cap the first level is refined until the clump spreads over many cells.
-    pts = _points(spark, clumpy)
-    got = {r["id"]: (r["distance"], r["neighbor_id"]) for r in vx.nearest_neighbors(pts, cell_cap=3).collect()}
-    want = _brute_nearest(clumpy)
-    assert {i: round(d, 9) for i, (d, _) in got.items()} == {i: round(d, 9) for i, (d, _) in want.items()}
-    reps = vx.rotate_to_axes(pts, ["arm"])
-    sizes = vx._level_sizes(reps, ["arm"], None, 4.0, 3)
-    assert vx._max_cell_load(reps, ["arm"], sizes[0]) <= 3
