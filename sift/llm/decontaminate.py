@@ -179,13 +179,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, index_items: int
     """
     items = numbered(only(benchmark, "item_id", "text").where("item_id is not null and text is not null").distinct(), F.col("item_id"), F.col("text"))
     rounds = (items.count() + index_items - 1) // index_items
-    out = docs.drop("matches").withColumn("matches", F.array().cast(COLUMNS.removeprefix("matches ")))
+    # The caller's columns travel as one, so that no name of theirs meets one used here.
+    out = docs.drop("matches").select(F.struct("*").alias("document"), "text", F.array().cast(COLUMNS.removeprefix("matches ")).alias("matches"))
     for i in range(rounds):
         rows = items.where(F.floor(F.col("row") / index_items) == i).orderBy("row").select("item_id", "text").collect()
         index = BenchmarkIndex([(r[0], r[1]) for r in rows])
         out = annotated(out.withColumnRenamed("matches", "_before"), _finder(index), COLUMNS)
         out = out.withColumn("matches", F.concat("_before", "matches")).drop("_before")
-    return out
+    return out.select("document.*", "matches")
 
 
 def _finder(index: BenchmarkIndex) -> Callable[[pa.RecordBatch], list[pa.Array]]:

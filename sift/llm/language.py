@@ -113,12 +113,15 @@ def fit(docs: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> LanguageFilter:
     # A hash range per language, wide enough for the wanted number of texts, is read instead of ranking all of them.
     order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("of"))
-    drawn = labelled.join(sizes, "lang").where(order < F.ceil(F.lit(1 << 20) * F.lit(texts) / F.col("of")))
+    # One row for each language, so texts are drawn before anything is shuffled.
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(order < F.ceil(F.lit(1 << 20) * F.lit(texts) / F.col("of")))
     counts = stored(drawn.select("lang", "text").mapInArrow(_count_grams, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     counts = counts.withColumn("share", share).withColumn("most", F.max("share").over(Window.partitionBy("gram")))
     members = counts.where((F.col("n") >= LEAST_COUNT) & (F.col("share") >= LEAST_SHARE * F.col("most"))).select("lang", "gram").toPandas()
-    return LanguageFilter.build({k: v.to_numpy(np.int64).view(np.uint64) for k, v in members.groupby("lang")["gram"]})
+    held = {k: v.to_numpy(np.int64).view(np.uint64) for k, v in members.groupby("lang")["gram"]}
+    # A language too rare for n-grams of its own can still be the answer.
+    return LanguageFilter.build({r["lang"]: held.get(r["lang"], np.zeros(0, np.uint64)) for r in sizes.select("lang").collect()})
 
 
 def identify_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:

@@ -30,7 +30,8 @@ def remove_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFr
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     docs = only(docs, *names)
     key = ["_doc", "_text"]
-    keyed = docs.withColumns({"_doc": F.col("doc_id"), "_text": F.xxhash64("text")})
+    # The caller's columns travel as one, so that no name of theirs meets one used here.
+    keyed = docs.select(F.struct("*").alias("document"), "text", F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"))
     lines = keyed.select(*key, F.posexplode(F.split("text", "\n")).alias("line", "words"))
     lines = lines.select(*key, "line", F.xxhash64("words").alias("hash"), count_words(F.col("words")).alias("n")).where("n > 0")
     order = Window.partitionBy(*key).orderBy("line")
@@ -66,4 +67,4 @@ def remove_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFr
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "cut")
     text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
     removed = F.coalesce(F.size("_lines") - F.size(kept), F.lit(0))
-    return split.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in names), size.alias("n_lines"), F.when(F.col("cut").isNull(), 0).otherwise(removed).alias("n_removed"))
+    return split.select(*(text.alias("text") if c == "text" else F.col(f"document.`{c}`") for c in names), size.alias("n_lines"), F.when(F.col("cut").isNull(), 0).otherwise(removed).alias("n_removed"))

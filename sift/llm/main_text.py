@@ -24,8 +24,11 @@ BLOCKS = frozenset(
 EMPTY = frozenset("hr".split())
 HIDDEN = "script|style|title|noscript|template|svg|iframe|textarea|select|object|canvas"
 
+#: What stands in a tag after its name. Quotes hide a > only in a value, right after =.
+_attributes = r"""(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+"""
+#: A tag that never ends reaches to the end of the page, so every character is passed over once.
 _token = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b{_attributes}(?:>.*?(?:</\1\s*>|\Z)|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({_attributes})(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _names = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)

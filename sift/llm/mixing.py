@@ -11,6 +11,8 @@ from sift.llm.common import WORD, count_words, numbered, stored
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Words of the mix as a share of all words, and the most often that a source may be repeated.
 SHARE, EPOCHS = 1.5, 2.0
+#: Targets of up to so many sources are sent to every task, so that no task reads a whole source.
+BROADCAST_SOURCES = 100_000
 ADDED = ("size", "source_size", "target", "taken")
 
 
@@ -52,8 +54,10 @@ def mix_sources(
     That order is a hash, so the last document of the rest is found from sums over 4,096 hash
     ranges per source and then within one range: no task orders a whole source.
     """
-    docs = docs.drop(*ADDED).withColumns(
-        {"size": count_words(F.col("text")), "_order": F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)}
+    # The caller's columns travel as one, so that no name of theirs meets one used here.
+    docs = docs.drop(*ADDED).select(
+        F.struct("*").alias("document"), "source", count_words(F.col("text")).alias("size"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1).alias("_order"),
     )
     sized = stored(docs.select("source", "size", "_order"), "sizes").withColumn("range", F.shiftright("_order", 51))
     ranges = stored(sized.groupBy("source", "range").agg(F.sum("size").alias("size")), "size-ranges")
@@ -78,11 +82,12 @@ def mix_sources(
     cut = inside.where((F.col("upto") >= F.col("rest")) & (F.col("upto") - F.col("size") < F.col("rest"))).select(
         "of", F.col("_order").alias("cut"), F.floor((F.col("rest") - F.col("upto") + F.col("size")) / F.col("n")).alias("part")
     )
+    few = targets.count() <= BROADCAST_SOURCES
     targets = targets.join(cut, same("of"), "left").select(F.col("source").alias("of"), "source_size", "target", "whole", "cut", "part")
     more = F.when(F.col("_order") < F.col("cut"), F.col("size")).when(F.col("_order") == F.col("cut"), F.col("part")).otherwise(0)
     return (
-        docs.join(targets, same("of")).withColumn("taken", (F.col("whole") * F.col("size") + more).cast("bigint"))
-        .drop("of", "whole", "cut", "part", "_order")
+        docs.join(F.broadcast(targets) if few else targets, same("of"))
+        .select("document.*", "size", "source_size", "target", (F.col("whole") * F.col("size") + more).cast("bigint").alias("taken"))
     )
 
 

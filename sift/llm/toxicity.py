@@ -66,22 +66,22 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, score) in linear time.
 
     A segment is maximal if no part or extension of it scores more. Only tokens above zero open or
-    extend one, so the scan visits those alone and takes the rest from prefix sums.
+    extend one, so the scan visits those alone and takes the rest from prefix sums. Each segment keeps
+    the last one before it with a smaller sum, so that no later search passes the same segments again.
     """
     sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum after, last with a smaller sum before
     for i in np.flatnonzero(scores > 0):
         start, end, before, after = int(i), int(i) + 1, sums[i], sums[i + 1]
-        while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= before:
-                k -= 1
-            if k < 0 or found[k][3] >= after:
-                break
-            start, before = found[k][0], found[k][2]
+        k = len(found) - 1
+        while k >= 0 and found[k][2] >= before:
+            k = found[k][4]
+        while k >= 0 and found[k][3] < after:
+            start, _, before, _, smaller = found[k]
             del found[k:]
-        found.append((start, end, before, after))
-    return [(start, end, float(after - before)) for start, end, before, after in found]
+            k = smaller
+        found.append((start, end, before, after, k))
+    return [(start, end, float(after - before)) for start, end, before, after, _ in found]
 
 
 def _blocks(texts: pa.Array):
