@@ -11,7 +11,10 @@ columns and parameters, never by the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -202,37 +205,48 @@ def preview(df: DataFrame, order_by, n: int = 5) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
+def _pair_sums(middle: list[float]):
+    """Sums over the rows that are complete for each pair of columns, one set for all rows of a task.
+
+    With missing values as 0 and a mask of the present ones, each kind of sum is one matrix product.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((6, len(middle), len(middle)))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float) - middle
+            there = np.isfinite(x).astype(float)
+            x = np.where(there > 0, x, 0.0)
+            n, a, aa = there.T @ there, x.T @ there, (x * x).T @ there
+            total += np.stack([n, a, a.T, aa, aa.T, x.T @ x])
+        i, j = np.triu_indices(len(middle))
+        yield pa.RecordBatch.from_arrays([pa.array(i, pa.int32()), pa.array(j, pa.int32()), *(pa.array(t[i, j]) for t in total)], names=["i", "j", "c", "a", "b", "aa", "bb", "ab"])
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     """Pearson r for every ordered pair over the rows complete for that pair.
 
-    Each row is expanded to one entry per unordered pair and aggregated by pair with the
-    co-moment aggregates (numerically stable, partial aggregation per task). NULL when fewer
-    than two complete rows exist or either column is constant on them.
+    Every task returns a few sums for each pair of columns, whatever its number of rows. Values are
+    taken relative to their column's mean, which keeps the sums small and exact. NULL when fewer than
+    two complete rows exist or either column is constant on them.
     """
     cols = list(cols)
     clean = nan_to_null(df.selectExpr(*[f"CAST({q(c)} AS DOUBLE) AS {q(c)}" for c in cols]))
-    pairs = ", ".join(
-        f"struct({i} AS i, {j} AS j, {q(a)} AS x, {q(b)} AS y)"
-        for i, a in enumerate(cols)
-        for j, b in enumerate(cols)
-        if i <= j
-    )
-    exploded = clean.selectExpr(f"inline(array({pairs}))")
-    m = exploded.groupBy("i", "j").agg(
-        F.regr_count("y", "x").alias("c"),
-        F.regr_sxx("y", "x").alias("xx"),
-        F.regr_syy("y", "x").alias("yy"),
-        F.regr_sxy("y", "x").alias("xy"),
-    )
-    ok = (F.col("c") >= 2) & (F.col("xx") > 0) & (F.col("yy") > 0)
+    middle = [m or 0.0 for m in clean.agg(*(F.avg(q(c)) for c in cols)).first()]
+    sums = clean.mapInArrow(_pair_sums(middle), "i int, j int, c double, a double, b double, aa double, bb double, ab double")
+    m = sums.groupBy("i", "j").agg(*(F.sum(x).alias(x) for x in ("c", "a", "b", "aa", "bb", "ab")))
+    m = m.select("i", "j", "c", "aa", "bb", *((F.col(p) - F.try_divide(F.col(x) * F.col(y), F.col("c"))).alias(n) for n, p, x, y in (("xx", "aa", "a", "a"), ("yy", "bb", "b", "b"), ("xy", "ab", "a", "b"))))
+    # What rounding leaves of a constant column is no variance.
+    ok = (F.col("c") >= 2) & (F.col("xx") > 1e-12 * F.col("aa")) & (F.col("yy") > 1e-12 * F.col("bb"))
     r = F.when(ok & (F.col("i") == F.col("j")), F.lit(1.0)).when(
         ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))))
     )
     names = F.expr("array(" + ", ".join("'" + c.replace("'", "\\'") + "'" for c in cols) + ")")
     cells = m.select("i", "j", r.alias("r"))
-    both = cells.select("i", "j", "r").unionByName(
-        cells.filter(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r")
-    )
+    cell, mirrored = F.struct("i", "j", "r"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"), "r")
+    both = cells.select(F.inline(F.when(F.col("i") == F.col("j"), F.array(cell)).otherwise(F.array(cell, mirrored))))
     return both.select(
         F.element_at(names, F.col("i") + 1).alias("col_a"),
         F.element_at(names, F.col("j") + 1).alias("col_b"),

@@ -10,6 +10,10 @@ tasks as it has chunks. Exact duplicate rows (same id) are dropped inside the sa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -222,48 +226,71 @@ def burst_deltas(samples: DataFrame) -> DataFrame:
     )
 
 
-def _swipe_step() -> str:
-    nu, nl = "(acc.tu + x.ud)", "(acc.tl + x.lr)"
-
-    def sign(t):
-        return f"(CASE WHEN {t} >= {SWIPE_THRESHOLD} THEN 1 WHEN {t} <= -{SWIPE_THRESHOLD} THEN -1 ELSE 0 END)"
-
-    small = f"(abs(x.ud) < {SMALL_DELTA} AND abs(x.lr) < {SMALL_DELTA})"
-    zero = "(x.ud = 0 AND x.lr = 0)"
-    quiet = f"({sign(nu)} = 0 AND {sign(nl)} = 0 AND {small})"
-    near_q = f"(acc.near + CASE WHEN {zero} THEN 1 ELSE 0 END)"
-    far_q = f"(acc.far + CASE WHEN {zero} THEN 0 ELSE 1 END)"
-    state_q = (
-        f"CASE WHEN {near_q} >= {NEAR_COUNT} AND {far_q} >= {FAR_COUNT} THEN "
-        f"(CASE WHEN {zero} THEN 'NEAR' WHEN x.ud != 0 AND x.lr != 0 THEN 'FAR' ELSE acc.st END) ELSE acc.st END"
-    )
-    reset = f"({small} AND {near_q} >= {NEAR_COUNT})"
-    return (
-        "CASE "
-        f"WHEN {quiet} THEN named_struct('tu', {nu}, 'tl', {nl}, 'near', {near_q}, 'far', {far_q}, 'st', {state_q}) "
-        f"WHEN {small} THEN named_struct('tu', CASE WHEN {reset} THEN 0 ELSE {nu} END, "
-        f"'tl', CASE WHEN {reset} THEN 0 ELSE {nl} END, 'near', {near_q}, 'far', acc.far, 'st', acc.st) "
-        f"ELSE named_struct('tu', {nu}, 'tl', {nl}, 'near', acc.near, 'far', acc.far, 'st', acc.st) END"
+@dataclass
+class Swipe:
+    """What is known of one session's gesture after some of its bursts."""
+
+    session: int
+    up_down: int = 0
+    left_right: int = 0
+    near: int = 0
+    far: int = 0
+    held: str | None = None  # NEAR or FAR, once seen
+
+    def add(self, ud: int, lr: int) -> None:
+        self.up_down, self.left_right = self.up_down + ud, self.left_right + lr
+        if abs(ud) >= SMALL_DELTA or abs(lr) >= SMALL_DELTA:
+            return
+        still = ud == 0 and lr == 0
+        self.near += still
+        if abs(self.up_down) < SWIPE_THRESHOLD and abs(self.left_right) < SWIPE_THRESHOLD:
+            self.far += not still
+            if self.near >= NEAR_COUNT and self.far >= FAR_COUNT:
+                self.held = "NEAR" if still else "FAR" if ud and lr else self.held
+        elif self.near >= NEAR_COUNT:
+            self.up_down = self.left_right = 0
+
+    def gesture(self) -> str:
+        if self.held:
+            return self.held
+        far = [abs(t) if abs(t) >= SWIPE_THRESHOLD else 0 for t in (self.up_down, self.left_right)]
+        if not any(far):
+            return "NONE"
+        if far[0] > far[1]:
+            return "UP" if self.up_down < 0 else "DOWN"
+        return "RIGHT" if self.left_right > 0 else "LEFT"
+
+
+def _fold_swipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One gesture per session from rows sorted by session and burst; only the running state is held."""
+    swipe = None
+    for batch in batches:
+        done = []
+        for session, ud, lr in zip(*(batch.column(c).to_pylist() for c in ("session", "ud_delta", "lr_delta"))):
+            if swipe is None or swipe.session != session:
+                done += [swipe] if swipe else []
+                swipe = Swipe(session)
+            swipe.add(ud, lr)
+        yield _gestures(done)
+    yield _gestures([swipe] if swipe else [])
+
+
+def _gestures(swipes: list[Swipe]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([s.session for s in swipes], pa.int64()), pa.array([s.gesture() for s in swipes], pa.string())], names=["session", "gesture"]
     )
 
 
 def classify_swipes(deltas: DataFrame, sessions: DataFrame) -> DataFrame:
     """Folds each session's burst deltas, in burst order, into UP, DOWN, LEFT, RIGHT, NEAR, FAR or
-    NONE; ``sessions`` (session, device) lists every session, including those with no burst."""
-    init = "named_struct('tu', 0, 'tl', 0, 'near', 0, 'far', 0, 'st', CAST(NULL AS STRING))"
-    folded = deltas.groupBy("session").agg(
-        F.sort_array(F.collect_list(F.struct("burst", F.col("ud_delta").alias("ud"), F.col("lr_delta").alias("lr")))).alias("items")
-    ).withColumn("s", F.expr(f"aggregate(items, {init}, (acc, x) -> {_swipe_step()})"))
-    su = f"(CASE WHEN s.tu >= {SWIPE_THRESHOLD} THEN 1 WHEN s.tu <= -{SWIPE_THRESHOLD} THEN -1 ELSE 0 END)"
-    sl = f"(CASE WHEN s.tl >= {SWIPE_THRESHOLD} THEN 1 WHEN s.tl <= -{SWIPE_THRESHOLD} THEN -1 ELSE 0 END)"
-    ud_word = f"(CASE WHEN {su} = -1 THEN 'UP' ELSE 'DOWN' END)"
-    lr_word = f"(CASE WHEN {sl} = 1 THEN 'RIGHT' ELSE 'LEFT' END)"
-    gesture = (
-        f"CASE WHEN s.st IS NOT NULL THEN s.st "
-        f"WHEN {su} != 0 AND {sl} != 0 THEN (CASE WHEN abs(s.tu) > abs(s.tl) THEN {ud_word} ELSE {lr_word} END) "
-        f"WHEN {su} != 0 THEN {ud_word} WHEN {sl} != 0 THEN {lr_word} ELSE 'NONE' END"
-    )
-    labelled = folded.select("session", F.expr(gesture).alias("gesture"))
+    NONE; ``sessions`` (session, device) lists every session, including those with no burst.
+
+    Bursts are sorted within their partition and read once, so a session of any length needs no more
+    memory than a short one.
+    """
+    rows = deltas.where("session IS NOT NULL").select("session", "burst", "ud_delta", "lr_delta")
+    ordered = rows.repartition("session").sortWithinPartitions("session", "burst")
+    labelled = ordered.mapInArrow(_fold_swipes, "session bigint, gesture string")
     return sessions.join(labelled, "session", "left").select(
         "session", "device", F.coalesce(F.col("gesture"), F.lit("NONE")).alias("gesture")
     )

@@ -187,27 +187,41 @@ def kmeans(poses: DataFrame, k: int = 12, seed: int = 1) -> DataFrame:
     """Per arm k-means (MLlib, k-means|| start) followed by Lloyd steps until assignments settle.
 
     The result is a settled clustering: each centre is the mean of its members and each pose's
-    centre is its nearest (ties to the lower cluster). Centres (k x dims per arm) are the only
+    centre is its nearest (ties to the lower cluster). A centre that loses all its members moves to the
+    pose farthest from its own centre, so no cluster is empty while there are enough different poses. Centres (k x dims per arm) are the only
     data gathered to the driver between steps.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    spark = poses.sparkSession
+    poses = _checkpoint(poses)
     centres = []
     for arm in [r["arm"] for r in poses.select("arm").distinct().collect()]:
         data = poses.filter(F.col("arm") == arm).select(array_to_vector("v").alias("features"))
         model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-6).fit(data)
         centres.append((arm, [[float(x) for x in c] for c in model.clusterCenters()]))
+    return settle_clusters(poses, centres)
+
+
+def settle_clusters(poses: DataFrame, centres: list[tuple[str, list[list[float]]]]) -> DataFrame:
+    """Moves each arm's centres to the mean of their members until nothing changes: (pose_id, arm, cluster, centre)."""
+    spark = poses.sparkSession
     table = spark.createDataFrame(centres, "arm string, centres array<array<double>>")
     while True:
         assigned = poses.join(F.broadcast(table), "arm").withColumn("cluster", F.expr(_assign_sql()))
         means = {(r["arm"], r["cluster"]): r["centre"] for r in _per_arm_cluster_means(assigned).collect()}
+        lost = {arm for arm, cs in centres if any((arm, i) not in means for i in range(len(cs)))}
+        farthest = {}
+        if lost:
+            away = F.struct(F.expr(distance_sql("v", "centres[cluster]")).alias("d"), "v")
+            farthest = {r["arm"]: r["p"] for r in assigned.where(F.col("arm").isin(list(lost))).groupBy("arm").agg(F.max(away).alias("p")).collect() if r["p"]["d"] > 0}
         changed = False
         updated = []
         for arm, cs in centres:
             row = []
             for i, c in enumerate(cs):
+                if (arm, i) not in means and arm in farthest:
+                    means[arm, i] = farthest.pop(arm)["v"]
                 m = [float(x) for x in means.get((arm, i), c)]
                 changed |= any(abs(x - y) > 1e-9 * max(1.0, abs(y)) for x, y in zip(m, c))
                 row.append(m)

@@ -76,6 +76,18 @@ def test_swipe_words(spark):
     assert got == {1: "DOWN", 2: "LEFT", 3: "DOWN", 4: "UP", 5: "NEAR", 6: "NONE", 7: "NONE"}
 
 
+def test_sessions_are_folded_across_batches(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        rows = [(s, b, "d", 6 * (s % 3 - 1), 0) for s in range(9) for b in range(10)]
+        sessions = spark.createDataFrame([(s, "d") for s in range(9)], "session long, device string")
+        got = {r["session"]: r["gesture"] for r in sg.classify_swipes(_bursts(spark, rows), sessions).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == {s: ["UP", "NONE", "DOWN"][s % 3] for s in range(9)}
+
+
 def test_burst_deltas_need_enough_samples_and_a_strong_one(spark):
     def sample(sid, burst, seq, u, d, l, r):
         return (sid, 1, burst, "d", seq, T0, u, d, l, r)

@@ -74,6 +74,13 @@ def test_fewer_distinct_vectors_than_clusters(spark):
     assert vx.kmeans(poses, k=12).select("pose_id").distinct().count() == 30
 
 
+def test_a_centre_without_members_moves_to_the_farthest_pose(spark):
+    rows = [(i, "planar2", [float(i), 0.0]) for i in range(8)] + [(9, "planar2", [50.0, 0.0])]
+    poses = spark.createDataFrame(rows, "pose_id bigint, arm string, v array<double>")
+    got = vx.settle_clusters(poses, [("planar2", [[3.0, 0.0], [900.0, 0.0], [901.0, 0.0]])]).collect()
+    assert {r["cluster"] for r in got} == {0, 1, 2} and len({r["cluster"] for r in got if r["pose_id"] == 9}) == 1
+
+
 def test_explained_variance_shares(spark):
     rows = [("planar2", v) for v in ([0.0, 0.0], [2.0, 0.0], [0.0, 1.0], [2.0, 1.0])] + [("chain7", [1.0] * 7)] * 2
     got = vx.explained_variance(spark.createDataFrame(rows, "arm string, v array<double>")).orderBy("arm", "component").collect()
