@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from sift.llm.common import annotated
@@ -123,6 +124,18 @@ def _numbered_documents(lists: int):
     return run
 
 
+def _joined_with(add: Callable[[pa.RecordBatch], list[pa.Array]], names: list[str]):
+    """``_joined`` with more columns that ``add`` derives from its result."""
+
+    def run(documents: pa.Table, words: pa.Table) -> pa.Table:
+        batches = _joined(documents, words).combine_chunks().to_batches()
+        batches = [pa.RecordBatch.from_arrays([*b.columns, *add(b)], names=[*b.schema.names, *names]) for b in batches]
+        pa.default_memory_pool().release_unused()
+        return pa.Table.from_batches(batches)
+
+    return run
+
+
 def _joined(documents: pa.Table, words: pa.Table) -> pa.Table:
     """Put the ids of a chunk's words in the places of these words."""
     kind = documents.schema.field("doc_ids").type.value_type
@@ -141,10 +154,11 @@ def _joined(documents: pa.Table, words: pa.Table) -> pa.Table:
     return pa.table([pa.array(row["doc_ids"], kind), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(pa.array(places)).flatten())], names=["doc_id", "ids"])
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, add: Callable[[pa.RecordBatch], list[pa.Array]] = lambda batch: [], columns: str = "") -> DataFrame:
     """Token ids of each text: (doc_id, ids), as ``tokenizer`` gives them without added special tokens.
 
     ``tokenizer`` is of the byte-level kind. ``docs`` has doc_id and text; other columns are ignored.
+    ``add`` may derive further ``columns`` from every batch of the result, in the same task.
     NULL and empty texts have no ids. Rows are encoded each on its own, so repeated rows give repeated results.
 
     Spark splits texts into words. A chunk of documents keeps its distinct words, and its texts as
@@ -166,7 +180,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     numbered = words.mapInArrow(
         _numbered_documents(lists), f"chunk bigint, doc_ids array<{kind}>, counts array<bigint>, numbers binary, n_words bigint, lists binary"
     )
-    return numbered.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(_joined, f"doc_id {kind}, ids array<int>")
+    return numbered.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
+        _joined_with(add, T.StructType.fromDDL(columns).names if columns else []), ", ".join(filter(None, [f"doc_id {kind}, ids array<int>", columns]))
+    )
 
 
 def piece_bytes(tokenizer: Tokenizer) -> list[bytes]:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sift.llm import bpe, language, toxicity
-from sift.llm.common import annotated
 from sift.llm.decontaminate import find_benchmark_items
 from sift.llm.embedding_copies import near_embeddings
 from sift.llm.licenses import scan_licenses
@@ -112,7 +111,8 @@ def _ids_digest(batch: pa.RecordBatch) -> list[pa.Array]:
 def byte_pairs_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Byte-pair tokens of every document, and the text that they decode to, as counts and digests."""
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded, texts = bpe.encode(read_table(spark, tables_dir, "documents"), tokenizer), bpe.texts_of(tokenizer)
-    # One pass gives both, so that a task starts one Python worker for them.
-    decoded = annotated(encoded, lambda batch: [*texts(batch), *_ids_digest(batch)], "text string, ids_sha256 string")
+    texts = bpe.texts_of(tokenizer)
+    decoded = bpe.encode(
+        read_table(spark, tables_dir, "documents"), tokenizer, lambda batch: [*texts(batch), *_ids_digest(batch)], "text string, ids_sha256 string"
+    )
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
