@@ -31,8 +31,8 @@ def remove_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFr
     docs = only(docs, *names)
     key = ["_doc", "_text"]
     # The caller's columns travel as one, so that no name of theirs meets one used here.
-    keyed = docs.select(F.struct("*").alias("document"), "text", F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"))
-    lines = keyed.select(*key, F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    keyed = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"))
+    lines = keyed.select(*key, F.posexplode(F.split("document.text", "\n")).alias("line", "words"))
     lines = lines.select(*key, "line", F.xxhash64("words").alias("hash"), count_words(F.col("words")).alias("n")).where("n > 0")
     order = Window.partitionBy(*key).orderBy("line")
     lines = lines.dropDuplicates([*key, "line"]).withColumn("until", F.sum("n").over(order))
@@ -62,7 +62,7 @@ def remove_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFr
     cut = later.groupBy(*key).agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("line", "last")))).alias("cut"))
     cut = cut.select(F.col("_doc").alias("cut_doc"), F.col("_text").alias("cut_text"), "cut")
     joined = keyed.join(cut, F.col("_doc").eqNullSafe(F.col("cut_doc")) & (F.col("_text") == F.col("cut_text")), "left")
-    split = joined.withColumn("_lines", F.split("text", "\n"))
+    split = joined.withColumn("text", F.col("document.text")).withColumn("_lines", F.split("text", "\n"))
     size = F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "cut")
     text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
