@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sift.session import checkpoint_root
+
 CHUNK = "_chunk"
 # Light thresholds: below LOW reads dark (0), above HIGH reads bright (1), otherwise hold.
 LIGHT_LOW, LIGHT_HIGH = 35, 150
@@ -81,22 +83,19 @@ def hysteresis(
     low: int = LIGHT_LOW,
     high: int = LIGHT_HIGH,
     initial: int = 0,
-    start_states: DataFrame | None = None,
 ) -> DataFrame:
     """Two-threshold switch per device along (ts, id): low below ``low``, high above ``high``,
-    otherwise the previous state (``initial`` before the first decisive reading, or the state
-    given per device in ``start_states`` as ``(key, start_state)``)."""
+    otherwise the previous state (``initial`` before the first decisive reading)."""
     order = [ts, id_col]
     df = drop_repeats(with_chunk(readings, ts), [key], order, id_col)
     df = df.withColumn("_set", light_level(F.col(value), low, high))
     out = carry_last(df, [key], order, "_set", "_state")
-    first = F.lit(initial)
-    if start_states is not None:
-        out = out.join(start_states.select(key, "start_state"), key, "left")
-        first = F.coalesce(F.col("start_state"), first)
-    return out.withColumn("state", F.coalesce(F.col("_state"), first).cast("int")).drop(
-        "_set", "_state", "start_state", CHUNK
-    )
+    return out.withColumn("state", F.coalesce(F.col("_state"), F.lit(initial)).cast("int")).drop("_set", "_state", CHUNK)
+
+
+def active_mode(open_low: str, close_low: str) -> Column:
+    """The mode that an active input sets, close before open; NULL on idle rows."""
+    return F.when(F.coalesce(F.col(close_low), F.lit(False)), MEASURING).when(F.coalesce(F.col(open_low), F.lit(False)), CLOSING)
 
 
 def label_modes(
@@ -117,57 +116,45 @@ def label_modes(
     """
     keys, order = [key], [ts, id_col]
     df = drop_repeats(with_chunk(events, ts), keys, order, id_col)
-    act = F.when(F.coalesce(F.col(close_low), F.lit(False)), MEASURING).when(
-        F.coalesce(F.col(open_low), F.lit(False)), CLOSING
-    )
     w, run = _local(keys, order), _running(keys, order)
-    df = df.withColumn("_act", act)
-    df = (
-        df.withColumn("_loc_mode", F.last("_act", ignorenulls=True).over(run))
-        .withColumn("_seen", F.max(F.col("_act").isNotNull().cast("int")).over(run))
-    )
+    df = df.withColumn("act", active_mode(open_low, close_low)).withColumn("hour_mode", F.last("act", ignorenulls=True).over(run))
     # An idle row opens a run when it is the chunk's first row or follows an active row.
-    prev = F.lag(F.struct(F.col("_act").alias("a")), 1).over(w)
-    opens = F.col("_act").isNull() & (prev.isNull() | prev["a"].isNotNull())
-    df = df.withColumn("_start", F.when(opens, F.col(ts))).withColumn(
-        "_loc_start", F.last("_start", ignorenulls=True).over(run)
-    )
-    from sift.session import checkpoint_root
-
+    prev = F.lag(F.struct("act"), 1).over(w)
+    opens = F.col("act").isNull() & (prev.isNull() | prev["act"].isNotNull())
+    df = df.withColumn("_start", F.when(opens, F.col(ts))).withColumn("idle_since", F.last("_start", ignorenulls=True).over(run))
     checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    last = F.max_by(
-        F.struct(F.col("_act").alias("act"), F.col("_loc_mode").alias("mode"), F.col("_loc_start").alias("start"), F.col("_seen").alias("seen")),
-        F.struct(*order),
-    )
+    return join_hours(df.drop("_start").checkpoint(eager=True), keys, ts, id_col, idle_ms)
+
+
+def join_hours(df: DataFrame, keys: list[str], ts: str, id_col: str, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Adds ``mode`` to rows that hold what their own chunk tells: ``act``, the mode set by an active input;
+    ``hour_mode``, the last such mode of the chunk so far; ``idle_since``, the start of its last idle run.
+
+    A chunk takes over the last mode before it and an idle run in progress. These three columns are dropped.
+    """
+    last = F.max_by(F.struct("act", "hour_mode", "idle_since"), F.struct(ts, id_col))
     ends = df.groupBy(*keys, CHUNK).agg(F.min(ts).alias("first_ts"), last.alias("e"))
     ends = ends.select(
         *keys, CHUNK, "first_ts",
-        (F.col("e.seen") == 1).alias("has_act"),
-        F.col("e.mode").alias("end_mode"),
-        F.when(F.col("e.act").isNull() & (F.col("e.seen") == 1), F.col("e.start")).alias("end_run"),
+        F.col("e.hour_mode").alias("end_mode"),
+        F.when(F.col("e.act").isNull() & F.col("e.hour_mode").isNotNull(), F.col("e.idle_since")).alias("end_run"),
     )
     by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
     prior = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    ends = ends.withColumn("next_first", F.lead("first_ts").over(by_chunk)).withColumn(
-        "next_chunk", F.lead(CHUNK).over(by_chunk)
-    ).withColumn("dev_first", F.first("first_ts").over(by_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ).withColumn("dev_first_chunk", F.first(CHUNK).over(by_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    a = F.last(F.when(F.col("has_act"), F.struct("end_run", "next_first", "next_chunk")), ignorenulls=True).over(prior)
-    ends = ends.withColumn("_a", a).withColumn("in_mode", F.last("end_mode", ignorenulls=True).over(prior))
-    in_run = F.when(
-        F.col("_a").isNotNull(),
-        F.coalesce(F.col("_a.end_run"), F.when(F.col("_a.next_chunk") < F.col(CHUNK), F.col("_a.next_first"))),
-    ).otherwise(F.when(F.col("dev_first_chunk") < F.col(CHUNK), F.col("dev_first")))
-    carried = ends.select(*keys, CHUNK, "in_mode", in_run.alias("in_run"))
+    # After the last chunk with an active input, the idle run began there or with the next chunk.
+    ends = ends.withColumn("run", F.coalesce("end_run", F.lead("first_ts").over(by_chunk)))
+    carried = ends.select(
+        *keys, CHUNK,
+        F.last("end_mode", ignorenulls=True).over(prior).alias("in_mode"),
+        F.coalesce(
+            F.last(F.when(F.col("end_mode").isNotNull(), F.col("run")), ignorenulls=True).over(prior), F.first("first_ts").over(prior)
+        ).alias("in_run"),
+    )
     out = df.join(carried, [*keys, CHUNK], "left")
-    run_start = F.when((F.col("_seen") == 0) & F.col("in_run").isNotNull(), F.col("in_run")).otherwise(F.col("_loc_start"))
-    held = F.coalesce(F.col("_loc_mode"), F.col("in_mode"), F.lit(MEASURING))
+    run_start = F.when(F.col("hour_mode").isNull(), F.coalesce("in_run", "idle_since")).otherwise(F.col("idle_since"))
     waited = F.timestamp_diff("MICROSECOND", run_start, F.col(ts)) >= idle_ms * 1000
-    mode = F.coalesce(F.col("_act"), F.when(waited, F.lit(WAITING)), held)
-    return out.withColumn("mode", mode.cast("int")).drop(
-        "_act", "_loc_mode", "_seen", "_start", "_loc_start", "in_mode", "in_run", CHUNK
-    )
+    mode = F.coalesce(F.col("act"), F.when(waited, F.lit(WAITING)), "hour_mode", "in_mode", F.lit(MEASURING))
+    return out.withColumn("mode", mode.cast("int")).drop("act", "hour_mode", "idle_since", "in_mode", "in_run", CHUNK)
 
 
 def gated_hysteresis(

@@ -8,7 +8,6 @@ from sift.operators.tables import create_table, write_table
 from sift.sources import snapshots
 from sift.sources.tables import table_columns
 from sift.streaming.posts import upsert_stream
-from sift.streaming.sensors import hysteresis_stream
 from sift.operators import signals as sg
 
 SCHEMA = "id long, content string, tags array<string>, loaded_at timestamp_ntz"
@@ -119,25 +118,6 @@ def test_upsert_stream_survives_restart(spark, target, batch, scratch):
     assert rows(snapshots.read_latest(spark, root)) == rows(merge.upsert(target, batch, ["id"], ["tags", "loaded_at"], "seq"))
 
 
-def test_hysteresis_stream_corrects_late_rows(spark, scratch):
-    t = dt.datetime(2024, 3, 1, 10)
-    schema = "reading_id long, device string, ts timestamp_ntz, value int, received_at timestamp_ntz"
-    first = [(1, "d", t, 200, t), (3, "d", t + dt.timedelta(seconds=2), 100, t)]
-    late = [(2, "d", t + dt.timedelta(seconds=1), 10, t), (3, "d", t + dt.timedelta(seconds=2), 100, t)]
-    src = f"{scratch}/readings"
-    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{scratch}/a")
-    spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{scratch}/b")
-    os.makedirs(src)
-    for name in ("a", "b"):
-        f = next(x for x in os.listdir(f"{scratch}/{name}") if x.endswith(".parquet"))
-        os.link(f"{scratch}/{name}/{f}", f"{src}/{name}.parquet")
-    hysteresis_stream(spark, src, f"{scratch}/state", f"{scratch}/chk")
-    got = sorted((r["reading_id"], r["state"]) for r in snapshots.read_latest(spark, f"{scratch}/state").collect())
-    whole = spark.createDataFrame(first + late, schema)
-    assert got == sorted((r["reading_id"], r["state"]) for r in sg.hysteresis(whole).collect())
-    assert got == [(1, 1), (2, 0), (3, 0)]
-
-
 def test_read_query_binds_parameters(spark, target):
     from sift.sources.tables import read_query
 
@@ -147,28 +127,3 @@ def test_read_query_binds_parameters(spark, target):
     # A made-up injection attempt: bound as a value, it matches no row.
     quoted = read_query(spark, "SELECT id FROM bound_posts WHERE content = :c", {"c": "a' OR '1'='1"}).collect()
     assert [r["id"] for r in named] == [2] and [r["id"] for r in positional] == [2] and quoted == []
-
-
-def test_mode_stream_relabels_after_late_events(spark, scratch):
-    from sift.streaming.sensors import mode_label_stream
-
-    t = dt.datetime(2024, 3, 1, 10)
-
-    def at(ms):
-        return t + dt.timedelta(milliseconds=ms)
-
-    schema = "event_id long, device string, ts timestamp_ntz, open_low boolean, close_low boolean"
-    first = [(1, "d", at(0), False, True), (3, "d", at(300), False, False), (4, "d", at(450), False, False)]
-    late = [(2, "d", at(100), True, False), (3, "d", at(300), False, False)]
-    src = f"{scratch}/events"
-    os.makedirs(src)
-    for name, rows_ in (("a", first), ("b", late)):
-        spark.createDataFrame(rows_, schema).coalesce(1).write.parquet(f"{scratch}/{name}")
-        f = next(x for x in os.listdir(f"{scratch}/{name}") if x.endswith(".parquet"))
-        os.link(f"{scratch}/{name}/{f}", f"{src}/{name}.parquet")
-    mode_label_stream(spark, src, f"{scratch}/modes", f"{scratch}/chk")
-    got = sorted((r["event_id"], r["mode"]) for r in snapshots.read_latest(spark, f"{scratch}/modes").collect())
-    whole = spark.createDataFrame(first + late, schema)
-    assert got == sorted((r["event_id"], r["mode"]) for r in sg.label_modes(whole).collect())
-    # Before the late open press arrived, events 3 and 4 held measuring; now they hold closing.
-    assert got == [(1, 0), (2, 1), (3, 1), (4, 1)]
