@@ -39,6 +39,11 @@ def has_sigil(tag) -> Column:
     return _col(tag).rlike("[$#@]")
 
 
+def tag_form(tag) -> Column:
+    """The tag without white space around it, lower-cased."""
+    return F.lower(F.regexp_replace(_col(tag), r"^\s+|\s+$", ""))
+
+
 def remove_value(tags, value) -> Column:
     """Drops every element equal to ``value``; NULL elements and the order of the rest stay."""
     return F.filter(_col(tags), lambda x: x.isNull() | (x != value))

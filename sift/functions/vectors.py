@@ -25,6 +25,11 @@ def valid_vector_sql(vec: str = "joints", arm: str = "arm", dims: dict | None =
     )
 
 
+def point_sql(position: str) -> str:
+    """An array of three finite numbers."""
+    return f"(size({position}) = 3 AND forall({position}, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')))"
+
+
 def distance_sql(a: str, b: str, max_dims: int | None = None) -> str:
     """Euclidean distance of two equal-length arrays.
 

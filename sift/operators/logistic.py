@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sift.operators.profile import q
@@ -17,21 +17,23 @@ SETTLED = 1e-10
 MAX_STEPS = 50
 
 
-def factors(df: DataFrame, numbers: list[str], categories: list[str]) -> tuple[DataFrame, list[str]]:
+def factors(df: DataFrame, numbers: list[str], categories: list[str], known: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """(df with column x, names): every factor scaled to mean 0 and sample deviation 1, in the order of the names.
 
     A missing number (NULL or NaN) becomes the mean of the others. Each non-NULL value of a category is a
     0/1 factor 'column=value'. Constant and wholly missing factors are 0 throughout. The number of
-    factors is that of the categories' values, which must be few.
+    factors is that of the categories' values, which must be few. Values, means and deviations are those of
+    ``known`` (by default ``df`` itself), so that rows to be judged later do not shape the factors.
     """
-    levels = df.select(F.explode(F.array(*(F.struct(F.lit(c).alias("c"), F.col(q(c)).cast("string").alias("value")) for c in categories))).alias("f"))
+    known = df if known is None else known
+    levels = known.select(F.explode(F.array(*(F.struct(F.lit(c).alias("c"), F.col(q(c)).cast("string").alias("value")) for c in categories))).alias("f"))
     levels = sorted(tuple(r) for r in levels.select("f.*").where("value is not null").distinct().collect())
     names = [*numbers, *(f"{c}={value}" for c, value in levels)]
     plain = [F.when(~F.isnan(F.col(q(c)).cast("double")), F.col(q(c)).cast("double")) for c in numbers]
     plain += [F.col(q(c)).eqNullSafe(F.lit(value)).cast("double") for c, value in levels]
-    means = df.agg(*(F.avg(x).alias(f"m{i}") for i, x in enumerate(plain))).first()
+    means = known.agg(*(F.avg(x).alias(f"m{i}") for i, x in enumerate(plain))).first()
     filled = [F.coalesce(x, F.lit(m if m is not None else 0.0)) for x, m in zip(plain, means)]
-    spread = df.agg(*(F.when(F.min(x) < F.max(x), F.stddev_samp(x)).alias(f"s{i}") for i, x in enumerate(filled))).first()
+    spread = known.agg(*(F.when(F.min(x) < F.max(x), F.stddev_samp(x)).alias(f"s{i}") for i, x in enumerate(filled))).first()
     scaled = [(x - m) / s if s else F.lit(0.0) for x, m, s in zip(filled, means, spread)]
     return df.withColumn("x", F.array(*scaled)), names
 
@@ -82,3 +84,9 @@ def logistic_weights(rows: DataFrame, size: int, penalty: float) -> np.ndarray |
         if np.abs(step).max() < SETTLED:
             return weights
     raise RuntimeError("the weights did not settle")
+
+
+def probability(weights: np.ndarray, x: str = "x") -> Column:
+    """The chance of a 1 that intercept and weights give to each row of factors."""
+    terms = F.zip_with(x, F.array(*(F.lit(float(w)) for w in weights[1:])), lambda a, w: a * w)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(float(weights[0])), lambda total, term: total + term)))

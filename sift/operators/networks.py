@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sift.functions.vectors import ARM_DIMS, distance_sql, encode_sql, valid_vector_sql
+from sift.functions.vectors import ARM_DIMS, distance_sql, encode_sql, point_sql, valid_vector_sql
 
 OUTPUTS = 3  # x, y, z
 
@@ -28,6 +28,15 @@ def layers(sizes, weights, biases, inputs: int) -> list[tuple[np.ndarray, np.nda
     return out
 
 
+def outputs(net: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray) -> np.ndarray:
+    """What a network gives for each row of encoded angles. Units cut negative sums to 0, except in the last layer."""
+    for i, (weights, biases) in enumerate(net):
+        x = x @ weights.T + biases
+        if i < len(net) - 1:
+            x = np.maximum(x, 0)
+    return x
+
+
 def load_networks(table: DataFrame) -> dict[str, dict[int, list]]:
     """Usable networks by arm and network_id.
 
@@ -48,12 +57,7 @@ def predict_positions(poses: DataFrame, networks: dict[str, dict[int, list]]) ->
             for arm, rows in batch.groupby("arm"):
                 encoded = np.stack(rows["encoded"])
                 for network_id, net in networks.get(arm, {}).items():
-                    x = encoded
-                    for i, (weights, biases) in enumerate(net):
-                        x = x @ weights.T + biases
-                        if i < len(net) - 1:
-                            x = np.maximum(x, 0)
-                    yield rows[["pose_id", "arm", "position"]].assign(network_id=network_id, predicted=list(x))
+                    yield rows[["pose_id", "arm", "position"]].assign(network_id=network_id, predicted=list(outputs(net, encoded)))
 
     valid = poses.where(valid_vector_sql("joints")).selectExpr("pose_id", "arm", "position", f"{encode_sql('joints')} AS encoded")
     return valid.mapInPandas(run, "network_id bigint, pose_id bigint, arm string, predicted array<double>, position array<double>")
@@ -72,8 +76,7 @@ def compare_networks(table: DataFrame, predictions: DataFrame) -> DataFrame:
 
     Poses without a position of three finite numbers do not count. A network without predictions has 0 poses.
     """
-    finite = f"size(position) = {OUTPUTS} AND forall(position, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
-    errors = predictions.where(finite).select("network_id", F.expr(distance_sql("predicted", "position")).alias("error"))
+    errors = predictions.where(point_sql("position")).select("network_id", F.expr(distance_sql("predicted", "position")).alias("error"))
     stats = errors.groupBy("network_id").agg(
         F.count("*").alias("poses"), F.avg("error").alias("mean_error"), F.stddev_samp("error").alias("error_std"), F.max("error").alias("max_error")
     )

@@ -184,6 +184,28 @@ def class_counts(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
 
 
+#: Parts of each class that are counted on their own when a random share of it is picked.
+SHARE_BUCKETS = 4096
+
+
+def split_by_class(df: DataFrame, key: str, target: str, share: float, seed: int) -> DataFrame:
+    """(key, target, part): a random ``share`` of every class is 'test', to the nearest whole number; the rest is 'train'.
+
+    Rows with equal keys are copies and count once; NULL is a class. The order of a class is that of seeded hashes
+    of the keys, so the same seed gives the same split however the rows lie. Places in this order come from
+    counts per bucket of hashes, so that a class of any size is spread over many tasks.
+    """
+    people = df.select(key, target).dropDuplicates([key]).withColumn("_draw", F.xxhash64(F.lit(seed), F.col(key).cast("string")))
+    people = people.withColumn("_bucket", F.shiftright("_draw", 64 - SHARE_BUCKETS.bit_length() + 1))
+    sizes = people.groupBy(F.col(target).alias("_class"), F.col("_bucket").alias("_at")).agg(F.count("*").alias("_n"))
+    of_class = Window.partitionBy("_class")
+    before = F.sum("_n").over(of_class.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select("_class", "_at", F.coalesce(before, F.lit(0)).alias("_before"), F.round(F.sum("_n").over(of_class) * share).alias("_wanted"))
+    placed = people.withColumn("_place", F.row_number().over(Window.partitionBy(target, "_bucket").orderBy("_draw", key)))
+    joined = placed.join(sizes, F.col(target).eqNullSafe(F.col("_class")) & (F.col("_bucket") == F.col("_at")))
+    return joined.select(key, target, F.when(F.col("_before") + F.col("_place") <= F.col("_wanted"), "test").otherwise("train").alias("part"))
+
+
 def decode_ordinals(df: DataFrame, codebook: DataFrame, cols, keep=()) -> DataFrame:
     """Replaces ordinal codes by codebook labels in ``<col>_label`` columns (NULL when unknown).
 

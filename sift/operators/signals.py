@@ -69,6 +69,17 @@ def carry_last(df: DataFrame, keys, order, value: str, out: str) -> DataFrame:
     )
 
 
+def with_previous(df: DataFrame, keys, order, value: str, out: str, first: int) -> DataFrame:
+    """``out`` = the never missing ``value`` of the row before along (keys, order), ``first`` where there is none.
+
+    The first row of a chunk takes the last value of the chunk before it.
+    """
+    ends = df.groupBy(*keys, CHUNK).agg(F.max_by(value, F.struct(*order)).alias("_end"))
+    carried = ends.select(*keys, CHUNK, F.lag("_end").over(Window.partitionBy(*keys).orderBy(CHUNK)).alias("_in"))
+    local = df.withColumn("_lag", F.lag(value).over(_local(keys, order)))
+    return local.join(carried, [*keys, CHUNK], "left").withColumn(out, F.coalesce("_lag", "_in", F.lit(first))).drop("_lag", "_in")
+
+
 def light_level(value: Column, low: int = LIGHT_LOW, high: int = LIGHT_HIGH) -> Column:
     """0 below ``low``, 1 above ``high``, NULL (hold) otherwise."""
     return F.when(value < low, 0).when(value > high, 1)
@@ -190,6 +201,34 @@ def gated_hysteresis(
     )
 
 
+# What a light sensor reports when a reading failed, besides nothing at all.
+FAILED_VALUES = (-1, 65535)
+
+
+def day_report(modes: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per device and day: events and closings of the gripper, and readings, failed ones, those taken while
+    measuring, and how often the light switch came on.
+
+    ``modes`` comes from ``label_modes``, ``readings`` from ``gated_hysteresis``. A closing or a lit state that
+    lasts past midnight counts on the day it began.
+    """
+    checkpoint_root(modes.sparkSession)
+    e = with_previous(with_chunk(modes).checkpoint(), ["device"], ["ts", "event_id"], "mode", "before", MEASURING)
+    r = with_previous(with_chunk(readings).checkpoint(), ["device"], ["ts", "reading_id"], "state", "before", 0)
+    day, none = F.to_date("ts").alias("day"), F.lit(False)
+    failed = F.col("value").isNull() | F.col("value").isin(*FAILED_VALUES)
+    flags = {
+        "events": (F.lit(True), none),
+        "closings": ((F.col("mode") == CLOSING) & (F.col("before") != CLOSING), none),
+        "readings": (none, F.lit(True)),
+        "failed_readings": (none, failed),
+        "measuring_readings": (none, F.col("mode") == MEASURING),
+        "switch_ons": (none, (F.col("state") == 1) & (F.col("before") == 0)),
+    }
+    rows = e.select("device", day, *(f.alias(c) for c, (f, _) in flags.items())).union(r.select("device", day, *(f.alias(c) for c, (_, f) in flags.items())))
+    return rows.groupBy("device", "day").agg(*(F.count_if(c).alias(c) for c in flags))
+
+
 def burst_deltas(samples: DataFrame) -> DataFrame:
     """Per burst of 5 to 32 samples with a strong sample (all four channels above 10): the
     up-down and left-right balance of the last strong sample minus that of the first."""

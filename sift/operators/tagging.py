@@ -242,8 +242,7 @@ def extract_post_tags(posts: DataFrame, vocabulary=()) -> DataFrame:
 
 def winning_rules(rules: DataFrame) -> DataFrame:
     """One rule per normalised tag (trimmed, lower-cased): highest version, then highest rule_id."""
-    key = F.lower(F.regexp_replace("tag", r"^\s+|\s+$", ""))
-    return rules.groupBy(key.alias("rule_key")).agg(
+    return rules.groupBy(tagfn.tag_form("tag").alias("rule_key")).agg(
         F.max_by(F.struct("action", "target"), F.struct("version", "rule_id")).alias("rule")
     )
 
@@ -318,3 +317,57 @@ def tag_backlog(backlog: DataFrame, latest: DataFrame) -> DataFrame:
     return backlog.join(ok, "id", "left").withColumn(
         "tags", F.coalesce(F.col("_new"), F.col("tags"))
     ).drop("_new")
+
+
+def retag_posts(posts: DataFrame, latest: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every post with its tags made anew from stored tags, model tags, its text and the tag rules.
+
+    A post starts from its stored tags or, where these are NULL, from its latest ok reply (``latest``, see
+    ``latest_reply_tags``). The tags found in its text join them, a retweeted account's handle leaves, and ban
+    and alias rules apply. A post with neither stored nor model tags keeps NULL.
+    """
+    model = latest.where("status = 'ok'").select(F.col("post_id").alias("id"), F.col("tags").alias("model_tags"))
+    started = posts.join(model, "id", "left").withColumn("tags", F.coalesce("tags", "model_tags"))
+    base = F.filter(F.transform("tags", F.lower), lambda x: x.isNotNull())
+    every = F.array_distinct(F.concat(base, tagfn.extract_tags("content")))
+    own = F.when(tagfn.is_retweet("content"), tagfn.remove_value(every, tagfn.retweet_handle("content"))).otherwise(every)
+    new = normalize_tags(started.select("id", own.alias("tags")), rules)
+    return posts.drop("tags").join(new, "id", "left").select(*posts.columns)
+
+
+# Shorter tags differ by a letter too often for that to mean a slip; '@' and '$' name one account or ticker.
+ALIAS_MIN_LENGTH = 5
+ALIAS_EXACT_START = "^[@$]"
+
+
+def propose_tag_aliases(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each stored tag, a more used tag that is the same but for case, outer white space or one character.
+
+    Tags that a rule covers already take no part. Of several such tags the one with the fewest edits is
+    proposed, then the most used, then the first in binary order.
+
+    Only the most used tag of each form is compared with other forms. Forms one edit apart share what is left
+    after one character is cut out, so they meet in groups by that rest. A group is reduced to its best tag and
+    never paired out: forms with the same rest and the same place of the cut all differ by that one character.
+    """
+    used = posts.select(F.explode(F.array_distinct("tags")).alias("tag")).where("tag IS NOT NULL").groupBy("tag").agg(F.count("*").alias("posts"))
+    free = used.join(winning_rules(rules), F.lower("tag") == F.col("rule_key"), "left_anti")
+    # The smallest of these structs is the tag with the most posts, then the first in binary order.
+    tags = free.select(tagfn.tag_form("tag").alias("form"), F.struct((-F.col("posts")).alias("less"), "tag").alias("use"))
+    checkpoint_root(posts.sparkSession)
+    tags = tags.checkpoint()
+    best = tags.groupBy("form").agg(F.min("use").alias("best"))
+    same = tags.join(best, "form").where("best < use").select("use", F.lit(0).alias("edits"), "best")
+
+    forms = best.where((F.length("form") >= ALIAS_MIN_LENGTH) & ~F.col("form").rlike(ALIAS_EXACT_START))
+    cuts = forms.select("form", "best", F.explode(F.sequence(F.lit(1), F.length("form"))).alias("at")).selectExpr(
+        "form", "best AS use", "at", "concat(substring(form, 1, at - 1), substring(form, at + 1)) AS rest"
+    )
+    replaced = cuts.join(cuts.groupBy("rest", "at").agg(F.min("use").alias("best")), ["rest", "at"]).select("use", "best")
+    whole = forms.select(F.col("form").alias("rest"), "best")
+    shorter = cuts.join(whole, "rest").select("use", "best")
+    longer = cuts.groupBy("rest").agg(F.min("use").alias("longer")).join(whole, "rest").select(F.col("best").alias("use"), F.col("longer").alias("best"))
+    near = replaced.union(shorter).union(longer).where("best < use").groupBy("use").agg(F.min("best").alias("best"))
+    return same.union(near.select("use", F.lit(1).alias("edits"), "best")).select(
+        "use.tag", F.col("best.tag").alias("target"), "edits", (-F.col("use.less")).alias("posts"), (-F.col("best.less")).alias("target_posts")
+    )

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sift.operators import neighbors
+from sift.functions.vectors import point_sql
+from sift.operators import kinematics, neighbors, training
 from sift.operators import networks as nets
 from sift.operators import vectors as vx
 from sift.session import checkpoint_root, work_dir
@@ -54,12 +55,9 @@ def joints_for_targets(targets: DataFrame, recorded: DataFrame) -> DataFrame:
     positions of three finite numbers count, and poses with a valid joint vector. Ties go to the smaller
     pose_id. Equal targets, and equal recorded positions, are searched once.
     """
-    def point(column: str) -> str:
-        return f"size({column}) = 3 AND forall({column}, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
-
-    usable = recorded.where(f"{point('position')} AND {vx.valid_vector_sql('joints')}")
+    usable = recorded.where(f"{point_sql('position')} AND {vx.valid_vector_sql('joints')}")
     base = usable.groupBy("arm", F.col("position").alias("v")).agg(F.min("pose_id").alias("id"))
-    wanted = targets.where(point("target")).select("pred_id", "arm", F.col("target").alias("v"))
+    wanted = targets.where(point_sql("target")).select("pred_id", "arm", F.col("target").alias("v"))
     checkpoint_root(targets.sparkSession)
     asked = wanted.select("arm", "v").distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
     found = neighbors.nearest_join(asked, base).join(asked, "id").select("arm", "v", F.col("neighbor_id").alias("found_pose_id"), "distance")
@@ -67,11 +65,33 @@ def joints_for_targets(targets: DataFrame, recorded: DataFrame) -> DataFrame:
     return wanted.join(found, ["arm", "v"]).join(joints, "found_pose_id").select("pred_id", "arm", "found_pose_id", "joints", "distance")
 
 
+def path_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(pred_id, arm, target): every position that the test paths ask for."""
+    arms = read_table(spark, tables_dir, "arm_poses").select("pose_id", "arm")
+    return predictions(spark, tables_dir).join(arms, "pose_id").select("pred_id", "arm", F.col("expected").alias("target"))
+
+
 def joints_for_targets_job(spark, tables_dir):
     """Joint angles for every target position on the test paths, looked up among the recorded poses."""
-    recorded = read_table(spark, tables_dir, "arm_poses")
-    targets = predictions(spark, tables_dir).join(recorded.select("pose_id", "arm"), "pose_id").select("pred_id", "arm", F.col("expected").alias("target"))
-    return joints_for_targets(targets, recorded)
+    return joints_for_targets(path_targets(spark, tables_dir), read_table(spark, tables_dir, "arm_poses"))
+
+
+def refine_joints_job(spark, tables_dir):
+    """The joint angles found for every target, improved under the most exact saved network of the arm."""
+    networks = nets.load_networks(read_table(spark, tables_dir, "saved_networks"))
+    errors = compare_saved_networks_job(spark, tables_dir).where("mean_error IS NOT NULL").orderBy("mean_error", "network_id").collect()
+    best: dict = {}
+    for r in errors:
+        best.setdefault(r["arm"], (r["network_id"], networks[r["arm"]][r["network_id"]]))
+    starts = joints_for_targets_job(spark, tables_dir).select("pred_id", "joints").join(path_targets(spark, tables_dir), "pred_id")
+    return kinematics.refine_joints(starts, best)
+
+
+def train_position_network_job(spark, tables_dir):
+    """One new network per arm, stored in the form of ``saved_networks``, with its error on poses held back."""
+    path = f"{work_dir(spark, 'trained_networks')}/saved_networks"
+    training.train_networks(read_table(spark, tables_dir, "arm_poses")).write.parquet(path)
+    return spark.read.parquet(path).drop("network_id", "name")
 
 
 def nearest_pairs_radius_job(spark, tables_dir):

@@ -24,6 +24,11 @@ def gated_hysteresis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sg.gated_hysteresis(readings, label_modes_job(spark, tables_dir))
 
 
+def gripper_day_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily use of every gripper, to see which ones work hard and which sensors fail."""
+    return sg.day_report(label_modes_job(spark, tables_dir), gated_hysteresis_job(spark, tables_dir))
+
+
 def burst_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sg.burst_deltas(read_table(spark, tables_dir, "gesture_samples"))
 
@@ -100,3 +105,19 @@ s AS (
   FROM m)
 SELECT id AS reading_id, device, ts, value, m AS mode, state FROM s WHERE kind = 1
 """
+
+GRIPPER_DAY_REPORT_SQL = f"""
+WITH m AS ({LABEL_MODES_SQL}), g AS ({GATED_HYSTERESIS_SQL}),
+e AS (SELECT *, lag(mode, 1, 0) OVER (PARTITION BY device ORDER BY ts, event_id) AS before FROM m),
+r AS (SELECT *, lag(state, 1, 0) OVER (PARTITION BY device ORDER BY ts, reading_id) AS before FROM g),
+d AS (
+  SELECT device, CAST(ts AS DATE) AS day, 1 AS events, CAST(mode = 1 AND before <> 1 AS INT) AS closings,
+         0 AS readings, 0 AS failed_readings, 0 AS measuring_readings, 0 AS switch_ons FROM e
+  UNION ALL
+  SELECT device, CAST(ts AS DATE), 0, 0, 1, CAST(value IS NULL OR value IN (-1, 65535) AS INT),
+         CAST(mode = 0 AS INT), CAST(state = 1 AND before = 0 AS INT) FROM r)
+SELECT device, day, CAST(sum(events) AS BIGINT) AS events, CAST(sum(closings) AS BIGINT) AS closings,
+       CAST(sum(readings) AS BIGINT) AS readings, CAST(sum(failed_readings) AS BIGINT) AS failed_readings,
+       CAST(sum(measuring_readings) AS BIGINT) AS measuring_readings, CAST(sum(switch_ons) AS BIGINT) AS switch_ons
+FROM d GROUP BY device, day
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sift.operators import logistic
 from sift.operators import profile as pf
-from sift.session import work_dir
+from sift.session import checkpoint_root, work_dir
 from sift.sources.tables import read_table
 
 TARGET = "attrition"
@@ -33,6 +33,8 @@ ORDINALS = [
 ]
 CORRELATION_THRESHOLD = 0.3
 PREVIEW_ROWS = 5
+FACTOR_CATEGORIES = [c for c in CATEGORIES if c != "over18"]
+TEST_SHARE, SPLIT_SEED = 0.2, 42
 #: Weight of squared factor weights against the mean log loss.
 FACTOR_PENALTY = 0.005
 
@@ -74,22 +76,44 @@ def decode_ordinals_job(spark, tables_dir):
     return pf.decode_ordinals(survey(spark, tables_dir), codes, ORDINALS, keep=[KEY])
 
 
+def _people(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every employee once, with y = 1 or 0 where the answer to attrition is yes or no whatever its case and
+    edge spaces, else NULL. Ordinal codes that the codebook lacks become missing."""
+    answer = F.lower(F.trim(TARGET))
+    people = rows.dropDuplicates([KEY]).withColumn("y", F.when(answer.isin("yes", "no"), (answer == "yes").cast("int")))
+    known = {c: [r["code"] for r in group] for c, group in _by_column(codes.where(F.col("column_name").isin(ORDINALS)).collect()).items()}
+    return people.withColumns({c: F.when(F.col(c).isin(known.get(c, [])), F.col(c)) for c in ORDINALS})
+
+
 def attrition_factors(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """(factor, odds_ratio): change in the odds of leaving for one deviation more of a factor, all others held fixed.
 
-    Every employee counts once, if the answer to attrition is yes or no whatever its case and edge
-    spaces. Ordinal codes that the codebook lacks count as missing. Without both answers there are no rows.
+    Only employees whose answer is yes or no count. Without both answers there are no rows.
     """
-    answer = F.lower(F.trim(TARGET))
-    people = rows.dropDuplicates([KEY]).where(answer.isin("yes", "no")).withColumn("y", (answer == "yes").cast("int"))
-    known = {c: [r["code"] for r in group] for c, group in _by_column(codes.where(F.col("column_name").isin(ORDINALS)).collect()).items()}
-    people = people.withColumns({c: F.when(F.col(c).isin(known.get(c, [])), F.col(c)) for c in ORDINALS})
-    x, names = logistic.factors(people, [*MEASURES, *ORDINALS], [c for c in CATEGORIES if c != "over18"])
+    x, names = logistic.factors(_people(rows, codes).where("y IS NOT NULL"), [*MEASURES, *ORDINALS], FACTOR_CATEGORIES)
     weights = logistic.logistic_weights(x, len(names), FACTOR_PENALTY)
     found = [] if weights is None else [(name, float(math.exp(w))) for name, w in zip(names, weights[1:])]
     return rows.sparkSession.createDataFrame(found, "factor string, odds_ratio double")
 
 
+def attrition_risk(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """(employee_number, part, has_left, risk): each employee's probability of leaving.
+
+    The model of ``attrition_factors`` is learned from the training part alone, the scaling of its factors
+    included; employees of the test part show how well it judges people it has not seen. A missing value
+    counts as the mean. Without both leavers and stayers to learn from there are no rows.
+    """
+    parts = pf.split_by_class(rows, KEY, TARGET, TEST_SHARE, SPLIT_SEED).select(KEY, "part")
+    checkpoint_root(rows.sparkSession)
+    people = _people(rows, codes).join(parts, KEY).checkpoint()
+    learned = "part = 'train' AND y IS NOT NULL"
+    x, names = logistic.factors(people, [*MEASURES, *ORDINALS], FACTOR_CATEGORIES, people.where(learned))
+    weights = logistic.logistic_weights(x.where(learned), len(names), FACTOR_PENALTY)
+    if weights is None:
+        return rows.sparkSession.createDataFrame([], f"{KEY} bigint, part string, has_left int, risk double")
+    return x.select(F.col(KEY).cast("bigint").alias(KEY), "part", F.col("y").alias("has_left"), logistic.probability(weights).alias("risk"))
+
+
 def _by_column(codes) -> dict:
     found: dict = {}
     for row in codes:
@@ -101,6 +125,15 @@ def attrition_factors_job(spark, tables_dir):
     return attrition_factors(survey(spark, tables_dir), read_table(spark, tables_dir, "survey_codes"))
 
 
+def attrition_risk_job(spark, tables_dir):
+    return attrition_risk(survey(spark, tables_dir), read_table(spark, tables_dir, "survey_codes"))
+
+
+def survey_train_test_split_job(spark, tables_dir):
+    """Employees dealt at random to a training and a test part, each attrition class in equal proportion."""
+    return pf.split_by_class(survey(spark, tables_dir), KEY, TARGET, TEST_SHARE, SPLIT_SEED)
+
+
 def survey_preview_job(spark, tables_dir):
     return pf.preview(survey(spark, tables_dir), [F.col(KEY).asc()], PREVIEW_ROWS)
 

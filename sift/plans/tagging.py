@@ -146,6 +146,18 @@ def label_then_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tg.trending_tags(out, RANK_ANCHOR, TRENDING_HOURS, TRENDING_MAX_USERS, TOP_K)
 
 
+def retag_all_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All posts tagged anew, written as a new version of the posts table."""
+    latest = latest_reply_tags_job(spark, tables_dir)
+    root = f"{work_dir(spark, 'retag_all_posts')}/posts"
+    snapshots.write_version(tg.retag_posts(posts_table(spark, tables_dir), latest, read_table(spark, tables_dir, "tag_rules")), root, 1)
+    return snapshots.read_latest(spark, root)
+
+
+def propose_tag_aliases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tg.propose_tag_aliases(posts_table(spark, tables_dir), read_table(spark, tables_dir, "tag_rules"))
+
+
 # Reference SQL (DuckDB dialect over views named like the tables), used by the tests to check the
 # Spark jobs above on whole tables.
 TRENDING_TAGS_SQL = """
