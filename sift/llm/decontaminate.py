@@ -10,15 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sift.llm.common import annotated, numbered, only
+from sift.llm.common import annotated, only
 from sift.llm.hashing import Words, word_blocks
 
 #: Words of a passage, which is one query; the next starts half a passage later.
 PASSAGE_WORDS = 64
 #: Share of an item's own BM25 score that a passage must reach, and share of question and answer it must then repeat.
 THRESHOLD, OVERLAP = 0.7, 0.7
-#: Items of one index. More are searched in several rounds, so that the broadcast index stays small.
-INDEX_ITEMS = 2_000
+#: Items of one index and their words. More are searched in several rounds, so that the broadcast index stays
+#: small: its largest table has a row per word and a column per block of pieces, 45 MB at these limits.
+INDEX_ITEMS, INDEX_WORDS = 2_000, 30_000
 #: Neighbouring items that share one upper bound per term.
 BLOCK_ITEMS = 8
 K1, B = 1.2, 0.75
@@ -169,21 +170,33 @@ class BenchmarkIndex:
         return found
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, index_items: int = INDEX_ITEMS) -> DataFrame:
+def _rounds(items: DataFrame, most_items: int, most_words: int) -> Iterator[list[tuple[int, str]]]:
+    """The items in order, in lists within both limits; an item of more words is a list of its own."""
+    held, words = [], 0
+    for item_id, text in items.orderBy("item_id", "text").toLocalIterator():
+        size = len(_words([text])[0])
+        if held and (len(held) == most_items or words + size > most_words):
+            yield held
+            held, words = [], 0
+        held.append((item_id, text))
+        words += size
+    if held:
+        yield held
+
+
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, index_items: int = INDEX_ITEMS, index_words: int = INDEX_WORDS) -> DataFrame:
     """Add column matches to ``docs``: the benchmark items that its text repeats, with score and overlaps.
 
     ``benchmark`` has item_id and text; of ``docs`` only text is read, and all columns stay. Letters
     and digits count, A-Z as a-z. Every passage of every document is a query. Items without id or
-    words are passed over; NULL and empty texts have no match. Items are indexed ``index_items``
-    at a time, each index in one pass over the documents, so any benchmark fits.
+    words are passed over; NULL and empty texts have no match. An index takes up to ``index_items`` items
+    of ``index_words`` words in all, and each index is one pass over the documents, so any benchmark fits.
     """
-    items = numbered(only(benchmark, "item_id", "text").where("item_id is not null and text is not null").distinct(), F.col("item_id"), F.col("text"))
-    rounds = (items.count() + index_items - 1) // index_items
+    items = only(benchmark, "item_id", "text").where("item_id is not null and text is not null").distinct()
     # The caller's columns travel as one, so that no name of theirs meets one used here.
     out = docs.drop("matches").select(F.struct("*").alias("document"), "text", F.array().cast(COLUMNS.removeprefix("matches ")).alias("matches"))
-    for i in range(rounds):
-        rows = items.where(F.floor(F.col("row") / index_items) == i).orderBy("row").select("item_id", "text").collect()
-        index = BenchmarkIndex([(r[0], r[1]) for r in rows])
+    for indexed in _rounds(items, index_items, index_words):
+        index = BenchmarkIndex(indexed)
         out = annotated(out.withColumnRenamed("matches", "_before"), _finder(index), COLUMNS)
         out = out.withColumn("matches", F.concat("_before", "matches")).drop("_before")
     return out.select("document.*", "matches")

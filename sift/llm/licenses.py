@@ -15,19 +15,20 @@ from sift.llm.common import annotated
 #: Phrases that are reported wherever their words stand, whatever else is found there.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Licence families: label, keyword (words that any mention holds), ways to write the name, versions in use.
+#: Licence families, longer names before names they hold: label, keyword (words that any mention holds), ways to write the name, versions in use.
 FAMILIES = [
     ("apache", "apache", r"apache(?: software)?", ("1 0", "1 1", "2 0")),
     ("mit", "mit", r"mit", ()),
     ("mit", "expat", r"expat", ()),
     ("mit", "x11", r"x11", ()),
     ("bsd", "bsd", r"(?:modified |simplified |new )?bsd", ("2 clause", "3 clause", "4 clause")),
+    ("lgpl", "lesser general", r"(?:gnu )?lesser general public", ("2 1", "3 0", "3")),
+    ("lgpl", "library general", r"(?:gnu )?library general public", ("2 0", "2")),
+    ("agpl", "affero", r"(?:gnu )?affero general public", ("3 0", "3")),
     ("gpl", "gpl", r"(?:gnu )?gpl", ("1 0", "2 0", "3 0", "2", "3")),
     ("gpl", "general public", r"(?:gnu )?general public", ("1", "2", "3")),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl", ("2 0", "2 1", "3 0", "2", "3")),
-    ("lgpl", "lesser general", r"(?:gnu )?lesser general public", ("2 1", "3")),
     ("agpl", "agpl", r"(?:gnu )?agpl", ("3 0", "3")),
-    ("agpl", "affero", r"(?:gnu )?affero general public", ("3",)),
     ("mpl", "mozilla", r"mozilla public", ("1 0", "1 1", "2 0")),
     ("mpl", "mpl", r"mpl", ("1 0", "1 1", "2 0", "2")),
     ("epl", "eclipse", r"eclipse public", ("1 0", "2 0")),
@@ -78,7 +79,121 @@ JOINED = [
     (r"{name}(?: licen[sc]e)?", 0.9),
 ]
 
-#: Statements that belong to no family: label, keyword, pattern, confidence.
+#: Sentences of notices and licence texts that tell the licence by themselves: label, keyword, pattern, confidence.
+#: They outrank all other rules, and those that name a version come first.
+NOTICES = [
+    ("lgpl-2.1", "lesser general", r"gnu lesser general public license as published by the free software foundation (?:either )?version 2 1(?: of the license)?(?: or at your option any later version)?", 0.99),
+    ("lgpl-3", "lesser general", r"gnu lesser general public license as published by the free software foundation (?:either )?version 3(?: of the license)?(?: or at your option any later version)?", 0.99),
+    ("lgpl-2", "library general", r"gnu library general public license as published by the free software foundation (?:either )?version 2(?: of the license)?(?: or at your option any later version)?", 0.99),
+    ("agpl-3", "affero", r"gnu affero general public license as published by the free software foundation (?:either )?version 3(?: of the license)?(?: or at your option any later version)?", 0.99),
+    ("gpl-1", "general public", r"gnu general public license as published by the free software foundation (?:either )?version 1(?: of the license)?(?: or at your option any later version)?", 0.99),
+    ("gpl-2", "general public", r"gnu general public license as published by the free software foundation (?:either )?version 2(?: of the license)?(?: or at your option any later version)?", 0.99),
+    ("gpl-3", "general public", r"gnu general public license as published by the free software foundation (?:either )?version 3(?: of the license)?(?: or at your option any later version)?", 0.99),
+    ("gpl-2", "general public", r"gnu general public license version 2 june 1991", 1.0),
+    ("gpl-3", "general public", r"gnu general public license version 3 29 june 2007", 1.0),
+    ("lgpl-2.1", "lesser general", r"gnu lesser general public license version 2 1 february 1999", 1.0),
+    ("lgpl-3", "lesser general", r"gnu lesser general public license version 3 29 june 2007", 1.0),
+    ("agpl-3", "affero", r"gnu affero general public license version 3 19 november 2007", 1.0),
+    ("gfdl", "free documentation", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license", 0.98),
+    ("apache-2.0", "apache", r"apache license version 2 0 january 2004", 1.0),
+    ("apache-2.0", "apache", r"apache org licenses license 2 0", 0.97),
+    ("apache-1.1", "apache", r"this product includes software developed by the apache software foundation", 0.85),
+    ("mpl-2.0", "mozilla", r"subject to the terms of the mozilla public license v 2 0", 0.99),
+    ("mpl-1.1", "mozilla", r"subject to the mozilla public license version 1 1", 0.99),
+    ("mpl-2.0", "mpl", r"mozilla org mpl 2 0", 0.97),
+    ("epl-1.0", "eclipse", r"eclipse org legal epl v10", 0.97),
+    ("epl-2.0", "eclipse", r"eclipse org legal epl 2 0", 0.97),
+    ("cpl-1.0", "common public", r"common public license(?: version| v)? 1 0", 0.95),
+    ("cpl", "common public", r"common public license", 0.85),
+    ("ipl-1.0", "ibm public", r"ibm public license(?: version)? 1 0", 0.95),
+    ("cddl-1.0", "common development", r"common development and distribution license(?: cddl)?(?: version)? 1 0", 0.97),
+    ("cddl-1.1", "common development", r"common development and distribution license(?: cddl)?(?: version)? 1 1", 0.97),
+    ("cddl", "common development", r"common development and distribution license", 0.9),
+    ("psf-2", "python software", r"python software foundation license(?: version)? 2", 0.97),
+    ("psf", "python software", r"python software foundation licen[sc]e", 0.93),
+    ("psf-2", "psf", r"psf(?: license)?(?: version)? 2(?: 0)?", 0.85),
+    ("psf", "psf", r"psf licen[sc]e", 0.85),
+    ("elastic-2.0", "elastic", r"elastic license(?: version)?(?: v)? ?2 0", 0.97),
+    ("elastic-2.0", "elastic", r"elastic license(?: version)? v?2", 0.95),
+    ("elastic", "elastic", r"elastic licen[sc]e", 0.88),
+    ("sspl-1.0", "server side", r"server side public license(?: version| v)? ?1(?: 0)?", 0.97),
+    ("sspl", "server side", r"server side public licen[sc]e", 0.93),
+    ("sspl-1.0", "sspl", r"sspl(?: v)? ?1(?: 0)?", 0.93),
+    ("sspl", "sspl", r"sspl", 0.8),
+    ("busl-1.1", "business source", r"business source license(?: version)? 1 1", 0.97),
+    ("busl", "business source", r"business source licen[sc]e", 0.93),
+    ("busl-1.1", "busl", r"busl 1 1", 0.95),
+    ("ms-pl", "microsoft public", r"microsoft public license(?: ms pl)?", 0.96),
+    ("ms-pl", "ms pl", r"ms pl", 0.85),
+    ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal license(?: ms rl)?", 0.96),
+    ("ms-rl", "ms rl", r"ms rl", 0.85),
+    ("postgresql", "postgresql", r"postgresql licen[sc]e", 0.95),
+    ("postgresql", "postgresql", r"postgresql is released under the postgresql license", 0.97),
+    ("ruby", "ruby", r"(?:under the same terms as ruby|the ruby license|ruby s license|ruby licen[sc]e)", 0.9),
+    ("perl", "perl", r"(?:under|on) the same terms as perl(?: itself)?", 0.95),
+    ("php-3.01", "php", r"php license(?: version)? 3 01", 0.97),
+    ("php-3.0", "php", r"php license(?: version)? 3 0", 0.97),
+    ("php", "php", r"the php licen[sc]e", 0.85),
+    ("ncsa", "illinois", r"university of illinois(?: ncsa)? open source license", 0.97),
+    ("ncsa", "ncsa", r"ncsa(?: open source)? licen[sc]e", 0.93),
+    ("boost-1.0", "bsl", r"bsl 1 0", 0.93),
+    ("boost-1.0", "boost", r"boost org license 1 0 txt", 0.97),
+    ("boost-1.0", "machine executable", r"machine executable object code generated by a source language processor", 0.95),
+    ("afl-3.0", "academic free", r"academic free license(?: version| v)? 3 0", 0.97),
+    ("afl-2.1", "academic free", r"academic free license(?: version| v)? 2 1", 0.97),
+    ("afl", "academic free", r"academic free licen[sc]e", 0.92),
+    ("osl-3.0", "open software", r"open software license(?: version| v)? 3 0", 0.97),
+    ("osl", "open software", r"open software licen[sc]e", 0.9),
+    ("qpl-1.0", "q public", r"q public license(?: version)? 1 0", 0.97),
+    ("qpl", "q public", r"q public licen[sc]e", 0.92),
+    ("sleepycat", "sleepycat", r"sleepycat licen[sc]e", 0.95),
+    ("openssl", "openssl", r"openssl licen[sc]e", 0.92),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project", 0.95),
+    ("openldap-2.8", "openldap", r"openldap public license(?: version)? 2 8", 0.97),
+    ("openldap", "openldap", r"openldap public licen[sc]e", 0.93),
+    ("upl-1.0", "universal permissive", r"universal permissive license(?: upl)?(?: version| v)? 1 0", 0.97),
+    ("unicode", "unicode", r"unicode(?: inc)? licen[sc]e(?: agreement)?", 0.88),
+    ("w3c", "w3c", r"w3c software(?: notice and)?(?: and document)? licen[sc]e", 0.95),
+    ("curl", "curl", r"the curl licen[sc]e", 0.9),
+    ("vim", "vim", r"vim licen[sc]e", 0.9),
+    ("tcl", "tcl", r"tcl tk licen[sc]e", 0.9),
+    ("ijg", "jpeg", r"this software is based in part on the work of the independent jpeg group", 0.97),
+    ("freetype", "freetype", r"freetype(?: project)? licen[sc]e", 0.93),
+    ("cecill-2.1", "cecill", r"cecill(?: license)?(?: version| v)? ?2 1", 0.95),
+    ("cecill", "cecill", r"cecill", 0.85),
+    ("mulan-2", "mulan", r"mulan(?: psl| permissive software license)(?: version| v)? ?v?2", 0.97),
+    ("beerware", "beer", r"the beer ware licen[sc]e", 0.97),
+    ("beerware", "beerware", r"beerware", 0.85),
+    ("commons-clause", "commons clause", r"commons clause(?: license)? condition", 0.95),
+    ("polyform-noncommercial-1.0.0", "polyform", r"polyform noncommercial license 1 0 0", 0.98),
+    ("openrail", "openrail", r"(?:creativeml |bigscience )?openrail(?: m)?(?: licen[sc]e)?", 0.9),
+    ("cc0-1.0", "creative commons", r"creative commons zero(?: v1 0| 1 0)?(?: universal)?", 0.95),
+    ("cc0-1.0", "waived", r"has waived all copyright and related or neighboring rights", 0.95),
+    ("cc0-1.0", "creativecommons", r"creativecommons org publicdomain zero 1 0", 0.98),
+    ("cc-by-nc-sa", "creativecommons", r"creativecommons org licenses by nc sa", 0.97),
+    ("cc-by-nc-nd", "creativecommons", r"creativecommons org licenses by nc nd", 0.97),
+    ("cc-by-nc", "creativecommons", r"creativecommons org licenses by nc", 0.97),
+    ("cc-by-nd", "creativecommons", r"creativecommons org licenses by nd", 0.97),
+    ("cc-by-sa", "creativecommons", r"creativecommons org licenses by sa", 0.97),
+    ("cc-by", "creativecommons", r"creativecommons org licenses by", 0.97),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain", 0.99),
+    ("wtfpl", "do what the", r"do what the fuck you want to public license", 0.98),
+    ("zlib", "altered source", r"altered source versions must be plainly marked as such", 0.95),
+    ("bsd-4-clause", "all advertising", r"all advertising materials mentioning features or use of this software must display", 0.95),
+    ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from this software without specific prior written permission", 0.93),
+    ("bsd", "bsd", r"bsd style licen[sc]e", 0.85),
+    ("bsd", "bsd", r"bsd licensed", 0.88),
+    ("mit", "mit", r"mit licensed", 0.92),
+    ("mit", "mit", r"mit style licen[sc]e", 0.85),
+    ("apache", "apache", r"apache licensed", 0.88),
+    ("gpl", "gpl", r"(?:gpl licensed|gpled|gpl compatible licen[sc]e)", 0.8),
+    ("mit", "opensource", r"opensource org licenses mit(?: license php)?", 0.97),
+    ("bsd-3-clause", "opensource", r"opensource org licenses bsd 3 clause", 0.97),
+    ("bsd-2-clause", "opensource", r"opensource org licenses bsd 2 clause", 0.97),
+    ("hpnd", "without fee", r"permission to use copy modify and distribute this software and its documentation for any purpose(?: and)? without fee is hereby granted", 0.95),
+]
+
+#: Weaker statements that belong to no family: label, keyword, pattern, confidence.
 SINGLE = [
     ("apache-2", "apachev2", r"apachev2", 0.9),
     ("apache-2", "apache2", r"(?:under (?:the )?apache2|apache2 licen[sc]e)", 0.9),  # alone it is the web server
@@ -91,7 +206,7 @@ SINGLE = [
     ("mit", "permission is hereby", r"permission is hereby granted free of charge to any person obtaining a copy", 0.98),
     ("isc", "permission to use", r"permission to use copy modify and or distribute this software for any purpose", 0.95),
     ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted", 0.95),
-    ("copyright", "copyright", r"copyright(?: c)?(?: [0-9]{{4}})+", 0.6),
+    ("copyright", "copyright", r"copyright(?: c| ©)?(?: [0-9]{{4}})+", 0.6),
     ("proprietary", "proprietary", r"proprietary and confidential", 0.8),
     ("no-redistribution", "may not be", r"may not be (?:reproduced|copied|redistributed|published)", 0.7),
 ]
@@ -116,6 +231,8 @@ def rules() -> tuple[Rule, ...]:
     def versioned(label: str, version: str) -> str:
         return f"{label}-{version.replace(' ', '.' if version[-1].isdigit() else '-')}"
 
+    for label, keyword, pattern, confidence in NOTICES:
+        add(label, keyword, pattern, confidence)
     for pattern, confidence in STATEMENTS:
         for label, keyword, name, versions in FAMILIES:
             for version in versions:

@@ -114,6 +114,20 @@ def test_licence_wordings(spark):
     assert {r.text: r.labels for r in scan_licenses(docs).collect()} == want
 
 
+def test_licence_notices(spark):
+    want = {
+        "Python Software Foundation License Version 2": "psf-2", "Elastic License 2.0": "elastic-2.0", "the Elastic License": "elastic",
+        "Server Side Public License, version 1": "sspl-1.0", "Business Source License 1.1": "busl-1.1", "Microsoft Public License (Ms-PL)": "ms-pl", "Ms-PL": "ms-pl",
+        "PostgreSQL License": "postgresql", "distributed under the same terms as Ruby": "ruby", "University of Illinois/NCSA Open Source License": "ncsa",
+        "Common Public License Version 1.0": "cpl-1.0", "SPDX: BSL-1.0": "boost-1.0", "MIT licensed": "mit", "Copyright \u00a9 2019 A. Person": "copyright",
+        "GNU Library General Public License version 2": "gpl,lgpl-2", "GNU Lesser General Public License version 3": "gpl,lgpl-3", "GNU Affero General Public License": "agpl,gpl",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "gpl,gpl-3",
+        "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0", "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "free software in Python, made for elastic cloth": "",
+    }
+    docs = spark.createDataFrame([(text,) for text in want], "text string")
+    assert {r.text: r.labels for r in scan_licenses(docs).collect()} == want
+
+
 def test_short_benchmark_items(spark):
     items = [(1, "Who wrote Hamlet? William Shakespeare"), (2, "Is the sea water salty in winter? Yes"), (3, "zugzwang"), (4, "quokka habitat")]
     docs = [(i, f"some words before {text.lower()} and after") for i, text in items]
@@ -136,8 +150,8 @@ def test_benchmark_items_are_found_anywhere(spark):
         docs.append((i, text))
     docs = spark.createDataFrame(docs, "doc_id bigint, text string").withColumn("matches", F.lit("clash"))
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    for size in (2_000, 2):  # one index, or several in turn
-        found = find_benchmark_items(docs, benchmark, size).select("doc_id", F.explode("matches").alias("m"))
+    for limits in ((2_000, 30_000), (2, 30_000), (2_000, 40)):  # one index, or several in turn
+        found = find_benchmark_items(docs, benchmark, *limits).select("doc_id", F.explode("matches").alias("m"))
         assert {(r.doc_id, r.m.item_id) for r in found.collect()} == want
 
 
