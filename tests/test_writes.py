@@ -8,7 +8,6 @@ from sift.operators.tables import create_table, write_table
 from sift.sources import snapshots
 from sift.sources.tables import table_columns
 from sift.streaming.posts import upsert_stream
-from sift.operators import signals as sg
 
 SCHEMA = "id long, content string, tags array<string>, loaded_at timestamp_ntz"
 BATCH = SCHEMA + ", seq long"
