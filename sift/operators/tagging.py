@@ -59,6 +59,12 @@ def strip_retweet_handles(posts: DataFrame, now, hours: float = 24) -> DataFrame
     return posts.withColumn("tags", F.coalesce(stripped, F.col("tags")))
 
 
+def with_retweet_handle(posts: DataFrame, now, hours: float = 24) -> DataFrame:
+    """The posts that ``strip_retweet_handles`` would change."""
+    hit = recent_retweet(F.col("content"), F.col("created_at"), now, hours)
+    return posts.filter(hit & (F.size(tagfn.remove_value(F.col("tags"), tagfn.retweet_handle(F.col("content")))) < F.size("tags")))
+
+
 def count_retweets(posts: DataFrame, now, hours: float = 24) -> DataFrame:
     """One row: how many retweets fall in ``[now - hours, now]``, whatever their tags hold."""
     hit = recent_retweet(F.col("content"), F.col("created_at"), now, hours)

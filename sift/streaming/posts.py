@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sift.operators import tagging as tg
 from sift.operators.merge import TablePolicy, insert_if_absent, update_by_key
-from sift.operators.tables import create_table, write_table
+from sift.operators.tables import create_table, rewrite_touched, write_table
 from sift.sources import snapshots
 from sift.streaming.runner import run_file_stream
 
@@ -45,8 +45,8 @@ def tag_stream(
 
     Per micro-batch: insert posts whose id is not stored (the first arrival wins), give each
     untagged post the tags of its latest ok reply (others stay NULL and are retried on later
-    triggers), strip handles from recent retweets and write version ``batch_id + 1``. Then
-    ``on_commit(snapshot, batch_id)`` runs, e.g. to refresh a ranking.
+    triggers), strip handles from recent retweets and write version ``batch_id + 1``, of which only the
+    buckets with new or changed posts are written. Then ``on_commit(snapshot, batch_id)`` runs, e.g. to refresh a ranking.
     """
     schema = spark.read.parquet(source_dir).schema
     if snapshots.latest_version(spark, table_root) is None:
@@ -58,13 +58,19 @@ def tag_stream(
         if current is not None and current < version:
             stored = snapshots.read_latest(spark, table_root)
             arrivals = batch.select(*tg.POST_COLUMNS).withColumn("_arrival", F.monotonically_increasing_id())
-            merged = insert_if_absent(stored, arrivals, ["id"], "_arrival")
-            waiting = merged.filter(F.col("tags").isNull()).select("id", "tags")
-            untagged = tg.tag_backlog(waiting, tg.latest_reply_tags(tg.replies_to(replies, waiting)))
-            tagged = update_by_key(
-                merged, untagged.withColumn("_order", F.lit(0)), ["id"], ["tags"], "_order"
-            )
-            snapshots.write_version(tg.strip_retweet_handles(tagged, now, hours), table_root, version)
+
+            def new_tags(posts: DataFrame) -> DataFrame:
+                waiting = posts.filter(F.col("tags").isNull()).select("id", "tags")
+                tagged = tg.tag_backlog(waiting, tg.latest_reply_tags(tg.replies_to(replies, waiting)))
+                return tagged.filter(F.col("tags").isNotNull())
+
+            def change(posts: DataFrame) -> DataFrame:
+                merged = insert_if_absent(posts, arrivals, ["id"], "_arrival")
+                tagged = update_by_key(merged, new_tags(merged).withColumn("_order", F.lit(0)), ["id"], ["tags"], "_order")
+                return tg.strip_retweet_handles(tagged, now, hours)
+
+            touched = arrivals.select("id").union(new_tags(stored).select("id")).union(tg.with_retweet_handle(stored, now, hours).select("id"))
+            rewrite_touched(touched, table_root, ["id"], change, version)
         if on_commit is not None:
             on_commit(snapshots.read_latest(spark, table_root), batch_id)
 

@@ -92,6 +92,35 @@ def test_snapshot_write_is_all_or_nothing(spark, target, batch, scratch):
     assert snapshots.read_latest(spark, root).count() == 5
 
 
+def test_write_rewrites_only_touched_buckets(spark, scratch):
+    root = f"{scratch}/posts"
+    stored = spark.range(400).selectExpr("id", "concat('post ', id) content", "array('x') tags", "timestamp_ntz'2024-01-01' loaded_at")
+    stored = stored.union(spark.createDataFrame([(None, "no id", None, T1)], SCHEMA))
+    create_table(stored, root)
+    policy = merge.TablePolicy(kind="upsert", keys=("id",), update=("tags", "loaded_at"), order_by="seq")
+    batches = [
+        [(7, "seen", ["a"], T2, 1), (7, "seen", ["b"], T2, 2)],
+        [(8, "seen", None, T3, 1), (900, "new", ["n"], T3, 2), (None, "no id", None, T3, 3)],
+        [],
+        [(7, "seen", ["c"], T3, 1)],
+    ]
+    expected = stored
+    for i, part in enumerate(batches):
+        part = spark.createDataFrame(part, BATCH)
+        path = write_table(part, root, policy, bucket_bytes=500)
+        expected = merge.upsert(expected, part, ["id"], ["tags", "loaded_at"], "seq")
+        assert rows(snapshots.read_latest(spark, root)) == rows(expected)
+        written = sum(len(files) > 0 for _, _, files in os.walk(path)) - 1
+        # The first write splits the table; later ones hold a bucket per key of the batch at most.
+        assert written > 5 if i == 0 else written <= part.select("id").distinct().count()
+    # Another key needs other buckets, so the whole table is written.
+    by_content = merge.TablePolicy(kind="update", keys=("content",), update=("tags",), order_by="seq")
+    part = spark.createDataFrame([(0, "post 3", ["z"], T3, 1)], BATCH)
+    write_table(part, root, by_content, bucket_bytes=500)
+    assert rows(snapshots.read_latest(spark, root)) == rows(merge.update_by_key(expected, part, ["content"], ["tags"], "seq"))
+    assert snapshots.newest(spark, root).keys == ("content",)
+
+
 def test_table_columns_case_insensitive(spark, target):
     target.createOrReplaceTempView("some_posts")
     got = [tuple(r) for r in table_columns(spark, "SOME_Posts").collect()]
