@@ -43,15 +43,16 @@ def read_jdbc(
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """A headed CSV file with inferred (or given) types; quoted fields may span lines.
 
+    One task then reads each file. Where no field spans lines, ``multi_line=False`` lets Spark split large files.
     Quotes inside fields are doubled, as RFC 4180 writes them. Edge white space in fields is kept.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

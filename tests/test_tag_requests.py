@@ -34,6 +34,19 @@ def test_requests_show_examples_and_context(spark, scratch):
     assert all("tags" in json.loads(m["content"]) for m in messages if m["role"] == "assistant")
 
 
+def test_requests_list_the_most_used_bans(spark, scratch, monkeypatch):
+    class EchoClient:
+        def complete(self, messages, temperature, response_format=None):
+            return json.dumps(messages)
+
+    monkeypatch.setattr(enrichment, "PROMPT_TAGS", 2)
+    posts = spark.createDataFrame([post(1, ["Promo", "kelp"]), post(2, ["kelp", "promo"]), post(3)], POSTS)
+    rules = [(i, tag, "ban", None, 1) for i, tag in enumerate(["ads", "bets", "promo", "spam"])]
+    rules = spark.createDataFrame(rules, "rule_id bigint, tag string, action string, target string, version int")
+    (row,) = enrichment.tag_posts_run(posts, rules, EchoClient, scratch, "echo").collect()
+    assert "Banned tags: promo, ads\n" in json.loads(row.reply)[-1]["content"]
+
+
 def test_tag_stream_retries_after_restart(spark, scratch):
     source, root, ranking = f"{scratch}/source", f"{scratch}/posts", f"{scratch}/ranking"
     replies = [(1, 1, "m", 1, "ok", '{"tags": ["a"]}', NOON), (2, 2, "m", 1, "timeout", None, NOON), (3, 9, "m", 1, "ok", '{"tags": ["z"]}', NOON)]

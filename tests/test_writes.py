@@ -155,3 +155,17 @@ def test_read_query_binds_parameters(spark, target):
     # A made-up injection attempt: bound as a value, it matches no row.
     quoted = read_query(spark, "SELECT id FROM bound_posts WHERE content = :c", {"c": "a' OR '1'='1"}).collect()
     assert [r["id"] for r in named] == [2] and [r["id"] for r in positional] == [2] and quoted == []
+
+
+def test_large_csv_files_can_be_split(spark, scratch):
+    from sift.sources.tables import read_csv, write_csv
+
+    path = write_csv(spark.range(20_000).selectExpr("id", "'say ""hi"", twice' note").coalesce(1), f"{scratch}/notes")
+    whole, split = read_csv(spark, path), read_csv(spark, path, multi_line=False)
+    assert rows(whole) == rows(split)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert read_csv(spark, path).rdd.getNumPartitions() == 1 < read_csv(spark, path, multi_line=False).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
