@@ -136,6 +136,25 @@ def test_kmeans_is_settled(spark, clumpy):
         assert mine <= min(others) + 1e-6
 
 
+def test_settling_passes_over_few_poses_and_ends_like_plain_steps(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    v = rng.uniform(-150, 150, (6000, 2))
+    now = v[:5].copy()
+    poses = spark.createDataFrame([(i, "planar2", x) for i, x in enumerate(v.tolist())], "pose_id bigint, arm string, v array<double>")
+    monkeypatch.setattr(vx, "OPEN_ROWS", 500)
+    passed, summed = [], vx._summed
+    monkeypatch.setattr(vx, "_summed", lambda rows, *more: passed.append(rows.count()) or summed(rows, *more))
+    got = {r["pose_id"]: (r["cluster"], r["centre"]) for r in vx.settle_clusters(poses, [("planar2", now.tolist())]).collect()}
+    while True:
+        near = ((v[:, None] - now) ** 2).sum(axis=2).argmin(axis=1)
+        before, now = now, np.array([v[near == i].mean(axis=0) for i in range(5)])
+        if np.allclose(before, now, rtol=0, atol=1e-9):
+            break
+    assert [got[i][0] for i in range(len(v))] == near.tolist()
+    assert all(np.allclose(now[c], centre) for c, centre in got.values())
+    assert passed[-1] < len(v) / 10 and passed.count(len(v)) < len(passed) / 2
+
+
 def test_pca_matches_numpy(spark, clumpy):
     poses = spark.createDataFrame([(i, a, v) for i, a, v in clumpy], "pose_id long, arm string, v array<double>")
     got = {r["pose_id"]: r["pc"] for r in vx.pca(poses, 2).collect()}
