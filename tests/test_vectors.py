@@ -120,6 +120,22 @@ def test_refined_pairs_are_disjoint_and_mutual(spark, clumpy):
         assert nn[r["pose_a"]][0] == pytest.approx(r["distance"]) and nn[r["pose_b"]][0] == pytest.approx(r["distance"])
 
 
+def test_later_rounds_of_refinement_search_only_for_poses_that_lost_their_nearest(spark, clumpy, monkeypatch):
+    asked, search = [], vx.nearest_neighbors
+    monkeypatch.setattr(vx, "nearest_neighbors", lambda points, block, reach, some=None: asked.append((points if some is None else some).count()) or search(points, block, reach, some))
+    got = {(r["pose_a"], r["pose_b"], r["round"]) for r in vx.refine_pairs(_points(spark, clumpy), radius=10.0, rounds=4).collect()}
+    want, left, radius = set(), clumpy, {"planar2": 10.0, "chain7": 10.0}
+    for rnd in range(1, 5):
+        near = _brute_nearest(left)
+        pairs = [(i, near[i][1], a, near[i][0]) for i, a, _ in left if a in radius and i in near and i < near[i][1] and near[near[i][1]][1] == i and near[i][0] <= radius[a]]
+        want |= {(i, j, rnd) for i, j, _, _ in pairs}
+        radius = {a: np.mean([d for _, _, b, d in pairs if b == a]) for a in {p[2] for p in pairs}}
+        gone = {i for p in pairs for i in p[:2]}
+        left = [r for r in left if r[0] not in gone]
+    assert got == want and max(rnd for _, _, rnd in got) > 2
+    assert asked[0] == len(clumpy) and max(asked[1:]) < len(clumpy) / 2
+
+
 def test_kmeans_is_settled(spark, clumpy):
     poses = spark.createDataFrame([(i, a, v) for i, a, v in clumpy], "pose_id long, arm string, v array<double>")
     rows = vx.kmeans(poses, k=4, seed=1).collect()
